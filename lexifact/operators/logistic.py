@@ -294,16 +294,20 @@ def predict(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    broadcast_limit: int = 5_000_000,
 ) -> DataFrame:
     """Score every document against every class: ``id, label, p``.
 
     ``p = sigmoid(clamp(sum over token occurrences of weight(label, bucket)))``; an absent weight
     is 0 and a document without tokens scores 0.5. The weight table is at most
-    ``classes x num_buckets`` rows whatever the corpus size, so it is broadcast; each token meets
+    ``classes x num_buckets`` rows whatever the corpus size, so it is broadcast when that bound is
+    under ``broadcast_limit`` rows (otherwise Spark joins by shuffle); each token meets
     its bucket's weights in the scan task and a single aggregation, combined map-side, sums them.
     Every (document, class) also contributes a zero row, which keeps empty documents.
     """
-    w = F.broadcast(weights.where(F.col("label").isin(classes)).select("label", "bucket", "weight"))
+    w = weights.where(F.col("label").isin(classes)).select("label", "bucket", "weight")
+    if len(classes) * num_buckets <= broadcast_limit:
+        w = F.broadcast(w)
     tokens = docs.select(id_col, F.explode(tokenize(text_col)).alias("tok")).select(
         id_col, bucket_of("tok", num_buckets).alias("bucket")
     )

@@ -129,18 +129,24 @@ def classify(model: DataFrame, docs: DataFrame, *, max_labels: int = 100_000) ->
     words the document shares with the model need a join; the rest is per-label arithmetic.
     Returns ``doc_id, label, score`` with ties to the smallest label in binary order.
     """
+    from pyspark import StorageLevel
+
+    model = model.persist(StorageLevel.MEMORY_AND_DISK)
     word_rows = model.where(F.col("word").isNotNull() & (F.col("word") != ALL) & (F.col("label") != ALL))
     doc_rows = model.where(F.col("word").isNull() & (F.col("label") != ALL)).select("label", F.col("n").alias("docs"))
     tot_rows = model.where(F.col("word") == ALL).select("label", F.col("n").alias("tokens"))
     stats_df = doc_rows.join(tot_rows, "label", "full_outer").na.fill(0, ["docs", "tokens"])
-    n_labels = stats_df.count()
+    # The label statistics are L small rows; they become literals of the plan after a size check.
+    stats = stats_df.limit(max_labels + 1).collect()
+    n_labels = len(stats)
     if n_labels > max_labels:
-        raise ValueError(f"{n_labels} labels exceed max_labels={max_labels}")
-    corpus = model.where(F.col("label") == ALL).agg(F.sum("n").alias("d")).first()
-    n_docs = int(corpus["d"] or 0)
-    vocab = word_rows.select("word").distinct().count()
-    # The label statistics are L small rows (bounded above); they become literals of the plan.
-    stats = stats_df.collect()
+        raise ValueError(f"more than max_labels={max_labels} labels")
+    totals = model.agg(
+        F.sum(F.when(F.col("label") == ALL, F.col("n"))).alias("d"),
+        F.countDistinct(F.when(F.col("word").isNotNull() & (F.col("word") != ALL) & (F.col("label") != ALL), F.col("word"))).alias("v"),
+    ).first()
+    n_docs = int(totals["d"] or 0)
+    vocab = int(totals["v"] or 0)
     denom_prior = math.log(n_docs + n_labels) if (n_docs + n_labels) > 0 else 0.0
     label_lit = F.array(
         *[
