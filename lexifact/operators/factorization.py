@@ -315,6 +315,7 @@ def dsgd_train(
     stratum: int = 0,
     save=None,
     missing: list[float] | None = None,
+    checkpoint_every: int = 1,
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Run iterations ``first_iteration .. iterations-1``; returns ``(factors, per-iteration factors)``.
 
@@ -323,8 +324,13 @@ def dsgd_train(
     number of updates in earlier iterations (``n_seen``, computed from the stratum sizes when not
     given). After every iteration the factor table is cut from its lineage: ``save(t, df)`` may
     write it to a shared folder and return it read back; otherwise ``DataFrame.checkpoint()``
-    writes it to the session's checkpoint folder. Only scalars reach the driver.
+    writes it to the session's checkpoint folder. With ``checkpoint_every=k`` the cut happens every
+    ``k`` iterations (and after the last): the iterations in between run as one job of chained
+    shuffle stages, and a lost executor costs at most ``k`` iterations of recomputation.
+    Only scalars reach the driver.
     """
+    if checkpoint_every < 1:
+        raise ValueError("checkpoint_every must be at least 1")
     from lexifact.sources.workspace import ensure_checkpoint_dir
 
     spark = ratings.sparkSession
@@ -338,7 +344,10 @@ def dsgd_train(
         active = select_stratum(assign_strata(with_order(ratings, t, seed, tiebreak), num_blocks, t, seed), stratum)
         blocks = factor_blocks(factors, num_blocks, t, seed, stratum)
         updated = dsgd_step(active, blocks, n_seen=seen, beta=beta, lam=lam, tau0=tau0, emit="all", missing=missing)
-        factors = save(t, updated) if save is not None else updated.checkpoint(eager=True)
+        if (t - first_iteration + 1) % checkpoint_every == 0 or t == iterations - 1:
+            factors = save(t, updated) if save is not None else updated.checkpoint(eager=True)
+        else:
+            factors = updated
         history.append(factors)
         seen += sizes[t]
     return factors, history

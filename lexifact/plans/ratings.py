@@ -223,10 +223,12 @@ def mf_merge_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dsgd_train_job(spark: SparkSession, data_dir: str, rank: int = 100, num_blocks: int = 10, iterations: int = 50,
-                   beta: float = 0.8, lam: float = 1.0, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                   beta: float = 0.8, lam: float = 1.0, seed: int = 42, out_dir: str | None = None,
+                   checkpoint_every: int = 5) -> DataFrame:
     """Factorize the valid rating lines and write W and transposed H as dense CSV.
 
-    Writes ``quarantine``, one saved factor table per iteration, and ``W`` / ``H``. Returns
+    Writes ``quarantine``, a saved factor table every ``checkpoint_every`` iterations, and
+    ``W`` / ``H``. Returns
     ``side, id, factors`` for every id from 1 to the largest id of each side (zeros if unrated).
     """
     out = out_dir or new_job_dir(spark, "dsgd-train")
@@ -237,7 +239,8 @@ def dsgd_train_job(spark: SparkSession, data_dir: str, rank: int = 100, num_bloc
     ensure_checkpoint_dir(spark)
     r = training_ratings(ratings.select("line_id", "user_id", "item_id", "rating"))
     factors, _ = mf.dsgd_train(r, rank=rank, num_blocks=num_blocks, iterations=iterations, beta=beta, lam=lam,
-                               seed=seed, tiebreak="line_id", save=_saver(spark, posixpath.join(out, "factors")))
+                               seed=seed, tiebreak="line_id", save=_saver(spark, posixpath.join(out, "factors")),
+                               checkpoint_every=checkpoint_every)
     w = densify_factors(factors.where(F.col("side") == "w"), rank)
     h = densify_factors(factors.where(F.col("side") == "h"), rank)
     write_factor_matrices(w, h, posixpath.join(out, "W"), posixpath.join(out, "H"), rank)
