@@ -33,8 +33,9 @@ from lexifact.functions.vectors import clamped_sigmoid
 DEFAULT_CLASSES = ["ca", "de", "el", "es", "fr", "ga", "hu", "hr", "nl", "pl", "pt", "ru", "sl", "tr"]
 DEFAULT_PRINT_ORDER = ["nl", "el", "ru", "sl", "pl", "ca", "fr", "tr", "hu", "de", "hr", "es", "ga", "pt"]
 
-RATES = ("epoch", "compounding")
+RATES = ("epoch", "inverse_epoch", "compounding")
 CLOCKS = ("per_class", "per_document")
+PENALTIES = ("per_example", "per_corpus")
 
 
 def _class_array(classes: list[str]) -> F.Column:
@@ -89,7 +90,8 @@ def lr_schedule(
     Every document appears once per epoch in the shard chosen by a seeded hash of its id. Inside a
     shard, all rows of an epoch come before those of the next; within an epoch rows are ordered by
     a seeded hash of ``(epoch, id)`` (``order='shuffled'``) or by id (``order='id'``). ``step``
-    numbers a shard's rows from 1. ``eta`` is ``eta0 / epoch^2`` for ``rate='epoch'``; for
+    numbers a shard's rows from 1. ``eta`` is ``eta0 / epoch^2`` for ``rate='epoch'``,
+    ``eta0 / epoch`` for ``'inverse_epoch'``; for
     ``'compounding'`` the rate is divided by ``(1 + floor(step / n))^2`` at every step, ``n`` being
     the shard's document count. The window sorts one shard per task: a shard is the unit of
     sequential work, so its size is set by ``num_shards``.
@@ -111,6 +113,8 @@ def lr_schedule(
     rows = rows.withColumn("step", F.row_number().over(Window.partitionBy("shard").orderBy(*key)).cast("long"))
     if rate == "epoch":
         eta = F.lit(float(eta0)) / (F.col("epoch") * F.col("epoch")).cast("double")
+    elif rate == "inverse_epoch":
+        eta = F.lit(float(eta0)) / F.col("epoch").cast("double")
     else:
         n = F.count(F.lit(1)).over(Window.partitionBy("shard")) / F.lit(epochs)
         t = F.lit(1.0) + F.floor(F.col("step") / F.col("_n"))
@@ -131,11 +135,13 @@ _FIT_SCHEMA = T.StructType(
         T.StructField("last_step", T.LongType()),
         T.StructField("end_clock", T.LongType()),
         T.StructField("end_eta", T.DoubleType()),
+        T.StructField("end_mu", T.DoubleType()),
     ]
 )
 
 
-def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, id_col: str, eta0: float):
+def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, id_col: str, eta0: float,
+                      penalty: str):
     C = num_classes
 
     def fit(schedule: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
@@ -149,6 +155,8 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
             j, tf = np.unique(b, return_counts=True)
             feats[int(doc_id)] = (j, tf.astype(np.float64), np.asarray(y, dtype=np.float64))
         n_docs = len(feats)
+        # per_corpus: the penalty mu |w|^2 belongs to the whole objective, so each example pays 1/n of it
+        mu_step = mu / max(n_docs, 1) if penalty == "per_corpus" else mu
         w = np.zeros((C, num_buckets), dtype=np.float64)
         last = np.zeros((C, num_buckets), dtype=np.int64)
         touched = np.zeros((C, num_buckets), dtype=bool)
@@ -167,7 +175,7 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
             j, tf, y = feats[int(doc_id)]
             if j.size == 0:
                 continue
-            decay = 1.0 - 2.0 * eta * mu
+            decay = 1.0 - 2.0 * eta * mu_step
             wj = w[:, j] * np.power(decay, (k[:, None] - last[:, j]).astype(np.float64))
             last[:, j] = k[:, None]
             z = np.clip(wj @ tf, -20.0, 20.0)
@@ -185,6 +193,7 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
                 "last_step": last[ci, bj],
                 "end_clock": np.full(ci.size, k_end, dtype=np.int64),
                 "end_eta": np.full(ci.size, float(eta), dtype=np.float64),
+                "end_mu": np.full(ci.size, float(mu_step), dtype=np.float64),
             }
         )
         if not np.all(np.isfinite(out["weight"].to_numpy())):
@@ -204,17 +213,21 @@ def lr_fit_shards(
     rate: str = "epoch",
     clock: str = "per_class",
     eta0: float | None = None,
+    penalty: str = "per_example",
     id_col: str = "doc_id",
 ) -> DataFrame:
-    """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta``.
+    """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta, end_mu``.
 
     ``schedule`` comes from :func:`lr_schedule`; ``docs`` holds ``id, y, buckets`` once per
     document. Both are grouped by shard and co-grouped, so a document's features travel once, not
     once per epoch. Weights are returned before their final decay (see :func:`lr_finalize`).
     ``eta0`` is needed for ``rate='compounding'``, whose rate is recomputed step by step.
+    ``penalty='per_example'`` decays by ``1 - 2 eta mu`` per tick; ``'per_corpus'`` treats
+    ``mu |w|^2`` as one term of the whole objective and decays by ``1 - 2 eta mu / n`` per tick,
+    ``n`` being the shard's document count.
     """
-    if rate not in RATES or clock not in CLOCKS:
-        raise ValueError(f"rate in {RATES}, clock in {CLOCKS}")
+    if rate not in RATES or clock not in CLOCKS or penalty not in PENALTIES:
+        raise ValueError(f"rate in {RATES}, clock in {CLOCKS}, penalty in {PENALTIES}")
     if rate == "compounding" and eta0 is None:
         raise ValueError("rate='compounding' needs eta0")
     shards = schedule.where(F.col("epoch") == 1).select(F.col(id_col).alias("_sid"), F.col("shard").alias("_shard"))
@@ -223,7 +236,7 @@ def lr_fit_shards(
         .join(shards, F.col("_did") == F.col("_sid"))
         .select(F.col("_did").alias(id_col), "y", "buckets", F.col("_shard").alias("shard"))
     )
-    kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0))
+    kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0), penalty)
     return (
         schedule.select(id_col, "shard", "step", "eta")
         .groupBy("shard")
@@ -232,16 +245,18 @@ def lr_fit_shards(
     )
 
 
-def lr_finalize(state: DataFrame, *, mu: float, num_shards_nonempty: int | None = None) -> DataFrame:
+def lr_finalize(state: DataFrame, *, mu: float | None = None, num_shards_nonempty: int | None = None) -> DataFrame:
     """Pay every weight's outstanding decay and average the shards: ``class_index, bucket, weight``.
 
     A bucket missing from a shard weighs 0 there, so the sum is divided by the number of shards
     that trained on at least one document (not by the number of shards holding the bucket).
+    The per-tick penalty each shard used travels with its rows (``end_mu``); ``mu`` overrides it.
     """
+    step_mu = F.lit(float(mu)) if mu is not None else F.col("end_mu")
     paid = state.withColumn(
         "w",
         F.col("weight")
-        * F.pow(F.lit(1.0) - F.lit(2.0 * mu) * F.col("end_eta"), (F.col("end_clock") - F.col("last_step")).cast("double")),
+        * F.pow(F.lit(1.0) - F.lit(2.0) * step_mu * F.col("end_eta"), (F.col("end_clock") - F.col("last_step")).cast("double")),
     )
     if num_shards_nonempty is None:
         num_shards_nonempty = state.select("shard").distinct().count()
@@ -261,6 +276,7 @@ def lr_train(
     rate: str = "epoch",
     clock: str = "per_class",
     order: str = "shuffled",
+    penalty: str = "per_example",
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -276,10 +292,11 @@ def lr_train(
         docs.select(id_col), eta0=eta0, epochs=epochs, num_shards=num_shards, seed=seed, rate=rate, order=order, id_col=id_col
     )
     state = lr_fit_shards(
-        schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, rate=rate, clock=clock, eta0=eta0, id_col=id_col
+        schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, rate=rate, clock=clock, eta0=eta0,
+        penalty=penalty, id_col=id_col
     )
     nonempty = schedule.select("shard").distinct().count()
-    model = lr_finalize(state, mu=mu, num_shards_nonempty=nonempty)
+    model = lr_finalize(state, num_shards_nonempty=nonempty)
     labels = F.array(*[F.lit(c) for c in classes])
     return model.where(F.col("weight") != 0.0).select(
         F.element_at(labels, F.col("class_index") + 1).alias("label"), "bucket", "weight"

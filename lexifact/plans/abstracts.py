@@ -153,18 +153,24 @@ def lr_train_one_shard(spark: SparkSession, data_dir: str, num_buckets: int = 10
 
 
 def train_languages(spark: SparkSession, data_dir: str, *, num_buckets: int, eta0: float, mu: float, epochs: int,
-                    num_shards: int, seed: int = 42, clock: str = "per_class") -> tuple[DataFrame, list[str], DataFrame]:
+                    num_shards: int, seed: int = 42, clock: str = "per_class", rate: str = "epoch",
+                    penalty: str = "per_example") -> tuple[DataFrame, list[str], DataFrame]:
     """``(weights[label, bucket, weight], classes, quarantine)`` by sharded SGD on training lines."""
     classes, _ = language_classes(spark, data_dir)
     good, bad = training_docs(spark, data_dir, classes)
     weights = lr.lr_train(good, classes, num_buckets=num_buckets, eta0=eta0, mu=mu, epochs=epochs,
-                          num_shards=num_shards, seed=seed, rate="epoch", clock=clock)
+                          num_shards=num_shards, seed=seed, rate=rate, clock=clock, penalty=penalty)
     return weights, classes, bad
 
 
 def lr_train(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """14 language regressions on 1,024 buckets: rate 0.01/epoch^2, mu 0.1, 2 epochs, 8 shards."""
-    weights, _, _ = train_languages(spark, data_dir, num_buckets=1024, eta0=0.01, mu=0.1, epochs=2, num_shards=8, seed=seed)
+    """14 language regressions on 1,024 buckets: rate 0.01/epoch^2, mu 0.1, 2 epochs, 8 shards.
+
+    Each shard runs the lazy-decay update with one decay tick per document, the clock that goes
+    with the per-epoch rate.
+    """
+    weights, _, _ = train_languages(spark, data_dir, num_buckets=1024, eta0=0.01, mu=0.1, epochs=2, num_shards=8, seed=seed,
+                                    clock="per_document")
     return weights
 
 
@@ -237,12 +243,15 @@ def write_predictions_query(spark: SparkSession, data_dir: str, model_id: str =
 def lr_train_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, num_shards: int = 8, seed: int = 42) -> DataFrame:
     """Train the language regressions (10,000 buckets, rate 0.5, mu 0.1, 20 passes) and save them.
 
-    Passes use the ``0.5 / epoch^2`` rate and one decay tick per document, the textbook lazy L2
-    rule. Writes ``weights`` (Parquet) and ``quarantine``; returns the saved weight table.
+    Passes use the ``0.5 / epoch^2`` rate and one decay tick per document. The penalty is
+    ``mu |w|^2`` on the whole objective (each example pays ``1/n`` of it): paying the full ``mu``
+    on every example would wipe out the weight of any word rarer than a few percent of documents
+    between two of its occurrences. Writes ``weights`` (Parquet) and ``quarantine``; returns the
+    saved weight table.
     """
     out = out_dir or new_job_dir(spark, "lr-train")
     weights, _, bad = train_languages(spark, data_dir, num_buckets=10_000, eta0=0.5, mu=0.1, epochs=20,
-                                      num_shards=num_shards, seed=seed, clock="per_document")
+                                      num_shards=num_shards, seed=seed, clock="per_document", penalty="per_corpus")
     bad.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
     weights.write.mode("errorifexists").parquet(posixpath.join(out, "weights"))
     return spark.read.parquet(posixpath.join(out, "weights"))

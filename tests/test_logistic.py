@@ -86,3 +86,23 @@ def test_training_lowers_heldout_loss(spark, sf001):
     ours = sum((r["p"] >= 0.5) == (r["y"] == 1) for r in j) / len(j)
     base = sum(majority[r["ci"]] == r["y"] for r in j) / len(j)
     assert ours > base - 0.02
+
+
+def test_training_job_learns_at_scale(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "sf0.1")
+    classes, _ = abstracts.language_classes(spark, d)
+    weights = abstracts.lr_train_job(spark, d)
+    good, _ = abstracts.training_docs(spark, d, classes)
+    majority = [1 if v >= 0.5 else 0 for v in good.select(*[F.avg(F.col("y")[i]).alias(f"c{i}") for i in range(len(classes))]).first()]
+    docs, _ = abstracts.abstract_docs(spark, d, "test")
+    parsed = lr.parse_labels(docs, classes).where(F.col("label_error").isNull())
+    scores = lr.predict(parsed.select("doc_id", "text"), weights, classes, 10_000)
+    lab = F.array(*[F.lit(c) for c in classes])
+    truth = parsed.select("doc_id", F.posexplode("y").alias("ci", "y")).select(
+        "doc_id", F.element_at(lab, F.col("ci") + 1).alias("label"), "ci", "y")
+    j = scores.join(truth, ["doc_id", "label"]).collect()
+    ours = sum((r["p"] >= 0.5) == (r["y"] == 1) for r in j) / len(j)
+    base = sum(majority[r["ci"]] == r["y"] for r in j) / len(j)
+    assert ours > base + 0.02
