@@ -137,22 +137,30 @@ def select_stratum(stratified: DataFrame, stratum: int = 0) -> DataFrame:
 
 
 def stratum_sizes(ratings: DataFrame, num_blocks: int, iterations: range, seed: int, stratum: int = 0) -> list[int]:
-    """Number of ratings in the chosen stratum of every iteration, in one pass over the ratings."""
+    """Number of ratings in the chosen stratum of every iteration, in one pass over the ratings.
+
+    Each rating expands to one row per iteration; a partial aggregation per iteration keeps the
+    shuffle at one row per iteration and task.
+    """
     its = list(iterations)
     if not its:
         return []
-    flags = [
-        F.sum(
-            F.when(
-                F.pmod(item_block(F.col("item_id"), num_blocks, t, seed) - user_block(F.col("user_id"), num_blocks, t, seed), F.lit(num_blocks))
-                == stratum,
-                1,
-            ).otherwise(0)
-        ).alias(f"t{t}")
-        for t in its
-    ]
-    row = ratings.agg(*flags).first()
-    return [int(row[f"t{t}"] or 0) for t in its]
+    t = F.col("t")
+    per = (
+        ratings.select("user_id", "item_id", F.explode(F.array(*[F.lit(i) for i in its])).alias("t"))
+        .where(
+            F.pmod(
+                (seeded_hash(seed, "i", t, F.col("item_id")) % num_blocks) - (seeded_hash(seed, "u", t, F.col("user_id")) % num_blocks),
+                F.lit(num_blocks),
+            )
+            == stratum
+        )
+        .groupBy("t")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    got = {r["t"]: int(r["n"]) for r in per}
+    return [got.get(i, 0) for i in its]
 
 
 def init_factors(ids: DataFrame, side: str, rank: int, seed: int = 42) -> DataFrame:
