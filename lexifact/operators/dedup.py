@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 def drop_copies(df: DataFrame, key: str, *, broadcast_limit: int = 2_000_000) -> DataFrame:
     """One row per ``key``, for tables whose rows equal in ``key`` are copies in every column."""
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
+    from pyspark import StorageLevel
+
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     n_repeated = repeated.count()
     if n_repeated == 0:
         return df

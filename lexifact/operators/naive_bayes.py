@@ -71,31 +71,21 @@ def merge_counts(*tables: DataFrame) -> DataFrame:
 
 
 def nb_train(docs: DataFrame) -> DataFrame:
-    """The whole count model in one pass over the documents.
+    """The whole count model in one pass over the documents and one aggregation.
 
-    Each document expands once to ``('*', NULL)`` plus, per label match, ``(label, NULL)`` and
-    ``(label, token)`` per token. One aggregation counts them; the token totals are then summed
-    from the aggregated word counts of each label, which is far smaller than the token stream.
+    Each document expands to ``('*', NULL, 1)`` and, per label match, to ``(label, NULL, 1)``,
+    ``(label, '*', number of tokens)`` and ``(label, token, 1)`` per token; one ``sum`` per key,
+    combined map-side, yields all four kinds of row. No token contains ``*``, so keys never mix.
     """
     per_label = docs.select(
         F.explode(F.concat(F.array(F.lit(ALL)), F.col("labels"))).alias("label"), "tokens"
     )
-    words = F.concat(
-        F.array(F.lit(None).cast("string")),
-        F.when(F.col("label") == ALL, F.array().cast("array<string>")).otherwise(F.col("tokens")),
+    words = F.when(F.col("label") == ALL, F.array(F.lit(None).cast("string"))).otherwise(
+        F.concat(F.array(F.lit(None).cast("string"), F.lit(ALL)), F.col("tokens"))
     )
-    counts = (
-        per_label.select("label", F.explode(words).alias("word"))
-        .groupBy("label", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = (
-        counts.where(F.col("label") != ALL)
-        .groupBy("label")
-        .agg(F.sum(F.when(F.col("word").isNull(), F.lit(0)).otherwise(F.col("n"))).cast("long").alias("n"))
-        .select("label", F.lit(ALL).alias("word"), "n")
-    )
-    return counts.unionByName(totals)
+    rows = per_label.select("label", "tokens", F.posexplode(words).alias("pos", "word"))
+    n = F.when(F.col("pos") == 1, F.size("tokens")).otherwise(F.lit(1)).cast("long")
+    return rows.groupBy("label", "word").agg(F.sum(n).alias("n"))
 
 
 def count_key(label: str = "label", word: str = "word") -> F.Column:

@@ -21,14 +21,20 @@ from lexifact.sources.workspace import new_job_dir
 DECEMBER = "2026-12-01 00:00:00"
 
 
-def newswire_docs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(documents, quarantine)`` of the newswire table; documents keep ``loaded_at``."""
-    lines = spread(read_table(spark, data_dir, "newswire_lines").select("line_id", "line", "loaded_at"))
-    return newswire_documents(lines)
+def newswire_docs(spark: SparkSession, data_dir: str, where=None) -> tuple[DataFrame, DataFrame]:
+    """``(documents, quarantine)`` of the newswire table; documents keep ``loaded_at``.
 
+    ``where`` filters the lines before copies are removed (copies agree in every column, so any
+    row filter commutes with that step) and reaches the Parquet scan.
+    """
+    lines = read_table(spark, data_dir, "newswire_lines").select("line_id", "line", "loaded_at")
+    if where is not None:
+        lines = lines.where(where)
+    return newswire_documents(spread(lines))
 
-def newswire_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs, _ = newswire_docs(spark, data_dir)
+
+def newswire_features(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    docs, _ = newswire_docs(spark, data_dir, where)
     return nb.with_tokens_and_labels(docs)
 
 
@@ -90,10 +96,9 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 def nb_classify(spark: SparkSession, data_dir: str, cutoff: str = DECEMBER) -> DataFrame:
     """Classify lines loaded from ``cutoff`` on with a model counted on the lines loaded before it."""
-    docs = newswire_features(spark, data_dir)
     when = F.to_timestamp(F.lit(cutoff))
-    model = nb.nb_train(docs.where(F.col("loaded_at") < when))
-    return nb.classify(model, docs.where(F.col("loaded_at") >= when))
+    model = nb.nb_train(newswire_features(spark, data_dir, F.col("loaded_at") < when))
+    return nb.classify(model, newswire_features(spark, data_dir, F.col("loaded_at") >= when))
 
 
 def write_count_table_query(spark: SparkSession, data_dir: str, num_files: int = 4, out_dir: str | None = None) -> DataFrame:
