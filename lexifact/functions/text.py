@@ -60,7 +60,8 @@ def java_string_hash(token: str | Column) -> Column:
     """Java's ``String.hashCode`` of an ASCII token as a signed 32-bit value (bigint column).
 
     ``h = sum(code(c_i) * 31^(n-1-i))`` wrapped to 32 bits. The fold runs on a 64-bit value kept
-    below 2^32, so it never overflows under ANSI arithmetic.
+    below 2^32, so it never overflows under ANSI arithmetic; the signed wrap
+    ``pmod(u + 2^31, 2^32) - 2^31`` references the fold once, so it is evaluated once per token.
     """
     token = _col(token)
     unsigned = F.aggregate(
@@ -68,10 +69,14 @@ def java_string_hash(token: str | Column) -> Column:
         F.lit(0).cast("long"),
         lambda acc, ch: (acc * 31 + F.ascii(ch)) % F.lit(_TWO_32),
     )
-    return F.when(unsigned >= _TWO_31, unsigned - F.lit(_TWO_32)).otherwise(unsigned)
+    return F.pmod(unsigned + F.lit(_TWO_31), F.lit(_TWO_32)) - F.lit(_TWO_31)
 
 
 def bucket_of(token: str | Column, num_buckets: int | Column) -> Column:
-    """Hashing-trick bucket of a token: ``abs(h % N)`` with a truncating remainder (int column)."""
+    """Hashing-trick bucket of a token: ``abs(h % N)`` with a truncating remainder (int column).
+
+    The result is declared non-null (a token always has a bucket), so joins on it need no
+    inferred not-null filter that would evaluate the hash a second time.
+    """
     n = num_buckets if isinstance(num_buckets, Column) else F.lit(int(num_buckets))
-    return F.abs(java_string_hash(token) % n.cast("long")).cast("int")
+    return F.coalesce(F.abs(java_string_hash(token) % n.cast("long")).cast("int"), F.lit(0))
