@@ -14,22 +14,32 @@ from pyspark.sql import functions as F
 # Java regex of a valid line; (?s) lets the ignored trailing fields hold any character.
 _WS = "[ \\t\\n\\x0B\\f\\r]*"
 RATING_LINE = f"(?s)^{_WS}([0-9]+){_WS},{_WS}([0-9]+){_WS},{_WS}([+-]?[0-9]+(?:\\.[0-9]+)?){_WS}(?:,.*)?$"
+# Characters trimmed around a field: the six ASCII whitespace characters.
+_TRIM = " \t\n\x0B\f\r"
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """``(ratings, quarantine)``.
 
     ``ratings`` keeps the input columns except the line and adds ``user_id, item_id`` (bigint) and
-    ``rating`` (double). ``quarantine`` holds the other lines unchanged.
+    ``rating`` (double). ``quarantine`` holds the other lines unchanged. One regex match checks
+    the layout; the fields are then cut with a plain split and trimmed, so the parse stays cheap
+    even where Catalyst repeats it in a pushed-down filter.
     """
     line = F.col(line_col)
-    user = F.regexp_extract(line, RATING_LINE, 1).try_cast("long")
-    item = F.regexp_extract(line, RATING_LINE, 2).try_cast("long")
-    rating = F.regexp_extract(line, RATING_LINE, 3).try_cast("double")
+    shaped = line.rlike(RATING_LINE)
+    fields = F.split(line, ",", 4)
+
+    def field(i: int) -> F.Column:
+        return F.btrim(F.get(fields, i), F.lit(_TRIM))
+
+    user = F.when(shaped, field(0).try_cast("long"))
+    item = F.when(shaped, field(1).try_cast("long"))
+    rating = F.when(shaped, field(2).try_cast("double"))
     tagged = (
-        lines.withColumn("user_id", F.when(line.rlike(RATING_LINE), user))
-        .withColumn("item_id", F.when(line.rlike(RATING_LINE), item))
-        .withColumn("rating", F.when(line.rlike(RATING_LINE), rating))
+        lines.withColumn("user_id", user)
+        .withColumn("item_id", item)
+        .withColumn("rating", rating)
         .withColumn(
             "_ok",
             F.coalesce((F.col("user_id") >= 1) & (F.col("item_id") >= 1) & F.col("rating").isNotNull(), F.lit(False)),
