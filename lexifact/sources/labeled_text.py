@@ -38,11 +38,15 @@ def split_labeled_lines(lines: DataFrame, id_col: str = "line_id", line_col: str
 def newswire_documents(lines: DataFrame, *, broadcast_limit: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """Documents of a newswire line table whose repeated ``line_id`` rows are identical copies.
 
-    Copies are removed first (one line per ``line_id``), then lines are split at the first tab.
+    Lines without a tab become the quarantine from their ids alone; only lines with a tab go
+    through copy removal (one line per ``line_id``) and the split at the first tab.
     Returns ``(documents[doc_id, label_field, text, ...], quarantine[line_id, reason])``.
     """
-    unique = drop_copies(lines, "line_id", broadcast_limit=broadcast_limit)
-    return split_labeled_lines(unique)
+    has_tab = F.instr(F.col("line"), "\t") > 0
+    quarantine = lines.where(~has_tab).select("line_id").distinct().select("line_id", F.lit("no_tab").alias("reason"))
+    unique = drop_copies(lines.where(has_tab), "line_id", broadcast_limit=broadcast_limit)
+    docs, _ = split_labeled_lines(unique)
+    return docs, quarantine
 
 
 def read_labeled_text(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
