@@ -93,17 +93,25 @@ def count_key(label: str = "label", word: str = "word") -> F.Column:
     return F.concat(F.lit("Y="), F.col(label), F.coalesce(F.concat(F.lit(",W="), F.col(word)), F.lit("")))
 
 
-def top_words_per_label(word_counts: DataFrame, k: int = 10) -> DataFrame:
+def top_words_per_label(word_counts: DataFrame, k: int = 10, salt: int = 64) -> DataFrame:
     """``label, rank, word, n``: the ``k`` most frequent words of each label.
 
-    Ranks by ``n`` descending, ties by word in binary order. The window sorts one label's words in
-    one task; a label's vocabulary is bounded by the corpus vocabulary, not by its token count.
+    Ranks by ``n`` descending, ties by word in binary order. Two steps keep every sort small:
+    each label's words are first cut into ``salt`` groups by a hash of the word and only the top
+    ``k`` of each group survive, then one window per label ranks at most ``k * salt`` candidates.
+    A label covering most of the corpus therefore never sorts its whole vocabulary in one task.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("word").asc())
+    order = [F.col("n").desc(), F.col("word").asc()]
+    part = F.pmod(F.xxhash64(F.col("word")), F.lit(salt))
+    first = (
+        word_counts.withColumn("_s", part)
+        .withColumn("_r", F.row_number().over(Window.partitionBy("label", "_s").orderBy(*order)))
+        .where(F.col("_r") <= k)
+    )
     return (
-        word_counts.withColumn("rank", F.row_number().over(w))
+        first.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
         .where(F.col("rank") <= k)
         .select("label", F.col("rank").cast("int").alias("rank"), "word", "n")
     )

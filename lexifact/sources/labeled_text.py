@@ -49,12 +49,36 @@ def newswire_documents(lines: DataFrame, *, broadcast_limit: int = 2_000_000) ->
     return docs, quarantine
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add ``line_id``, the position of each line in file order (files in path order).
+
+    ``raw`` carries ``_file`` (path), ``_block`` (start of the file split that read the line) and
+    ``_mono`` (increasing inside a split). Lines are numbered inside each split by a window
+    partitioned by split, so no task sees more than one split, and shifted by the number of
+    lines in earlier splits, taken from a small per-split count table.
+    """
+    from pyspark.sql import Window
+
+    per_split = Window.partitionBy("_file", "_block").orderBy("_mono")
+    numbered = raw.withColumn("_pos", F.row_number().over(per_split) - 1)
+    sizes = numbered.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per file split: small, so a single ordered window over it is cheap.
+    offsets = sizes.select(
+        "_file", "_block",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return numbered.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
+        "line_id", F.col("_offset") + F.col("_pos")
+    ).drop("_offset", "_pos", "_mono", "_block", "_file")
+
+
 def read_labeled_text(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
     """Read ``labels<TAB>body`` text files into ``doc_id, label_field, text``.
 
-    ``doc_id`` increases in file order: files in path order, lines in their order inside each file.
-    It is built from each file's path and the line's byte position, which are stable across task
-    retries, then numbered densely per file with offsets from a small per-file count table.
+    ``doc_id`` increases in file order: files in path order, lines in their order inside each file
+    (see :func:`number_lines`); split starts and in-split order are stable across task retries.
     ``on_malformed``: ``'drop'`` leaves lines without a tab out, ``'fail'`` raises on the first one.
     """
     if on_malformed not in ("drop", "fail"):
@@ -65,20 +89,7 @@ def read_labeled_text(spark: SparkSession, path: str, on_malformed: str = "drop"
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    # Position of a line inside its file: rank by (split start, order inside the split). The
-    # window is per file, so no single task sees more than one file's lines.
-    from pyspark.sql import Window
-
-    per_file = Window.partitionBy("_file").orderBy("_block", "_mono")
-    numbered = raw.withColumn("_pos", F.row_number().over(per_file) - 1)
-    file_sizes = numbered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = file_sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_file", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    # One row per file: small and bounded by the number of input files.
-    lines = numbered.join(F.broadcast(offsets), "_file").select(
-        (F.col("_offset") + F.col("_pos")).alias("line_id"), F.col("value").alias("line")
-    )
+    lines = number_lines(raw).select("line_id", F.col("value").alias("line"))
     docs, quarantine = split_labeled_lines(lines)
     if on_malformed == "fail":
         docs = docs.unionByName(

@@ -66,3 +66,37 @@ def test_factor_matrices_round_trip(spark, tmp_path):
     cells = {(r["row_no"], r["col_no"]): r["value"] for r in read_matrix_cells(spark, str(tmp_path / "H"), "H").collect()}
     assert cells == {(0, 0): 0.0, (0, 1): 0.25, (1, 0): 0.0, (1, 1): -1.0}
     assert all(not math.isnan(v) for v in cells.values())
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
+    d = tmp_path / "many"
+    d.mkdir()
+    (d / "a.txt").write_text("".join(f"ACAT\tline {i:04d} of a\n" for i in range(300)))
+    (d / "b.txt").write_text("".join(f"BCAT\tline {i:04d} of b\n" for i in range(50)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        docs = read_labeled_text(spark, str(d))
+        assert spark.read.text(str(d)).rdd.getNumPartitions() > 4
+        got = [(r["doc_id"], r["text"]) for r in docs.orderBy("doc_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [f"line {i:04d} of a" for i in range(300)] + [f"line {i:04d} of b" for i in range(50)]
+    assert [t for _, t in got] == want
+    assert [i for i, _ in got] == list(range(350))
+
+
+def test_top_words_two_step_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    from lexifact.operators.naive_bayes import top_words_per_label
+
+    rows = [("A", f"w{i % 37}", (i * 7) % 11 + 1) for i in range(400)] + [("B", "x", 3), ("B", "y", 3)]
+    wc = spark.createDataFrame(rows, "label string, word string, n long").groupBy("label", "word").agg(F.sum("n").alias("n"))
+    got = top_words_per_label(wc, 5, salt=4).collect()
+    w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("word").asc())
+    want = wc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5).collect()
+    def key(r):
+        return (r["label"], r["rank"], r["word"], r["n"])
+
+    assert sorted(map(key, got)) == sorted(map(key, want))
