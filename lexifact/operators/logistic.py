@@ -74,6 +74,11 @@ def hash_features(docs: DataFrame, num_buckets: int, id_col: str = "doc_id", tex
     )
 
 
+def shard_of(id_col: str, num_shards: int, seed: int) -> F.Column:
+    """The shard of a document: a seeded hash of its id, independent of partitioning."""
+    return (seeded_hash(seed, "shard", F.col(id_col)) % num_shards).cast("int")
+
+
 def lr_schedule(
     docs: DataFrame,
     *,
@@ -100,9 +105,7 @@ def lr_schedule(
         raise ValueError("epochs and num_shards must be at least 1")
     if rate not in RATES:
         raise ValueError(f"rate must be one of {RATES}")
-    base = docs.select(id_col).withColumn(
-        "shard", (seeded_hash(seed, "shard", F.col(id_col)) % num_shards).cast("int")
-    )
+    base = docs.select(id_col).withColumn("shard", shard_of(id_col, num_shards, seed))
     rows = base.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     if order == "shuffled":
         key = [F.col("epoch"), seeded_hash(seed, "order", F.col("epoch"), F.col(id_col)), F.col(id_col)]
@@ -219,8 +222,9 @@ def lr_fit_shards(
     """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta, end_mu``.
 
     ``schedule`` comes from :func:`lr_schedule`; ``docs`` holds ``id, y, buckets`` once per
-    document. Both are grouped by shard and co-grouped, so a document's features travel once, not
-    once per epoch. Weights are returned before their final decay (see :func:`lr_finalize`).
+    document, and ``shard`` when the caller already knows it (otherwise it is looked up in the
+    schedule). Both are grouped by shard and co-grouped, so a document's features travel once,
+    not once per epoch. Weights are returned before their final decay (see :func:`lr_finalize`).
     ``eta0`` is needed for ``rate='compounding'``, whose rate is recomputed step by step.
     ``penalty='per_example'`` decays by ``1 - 2 eta mu`` per tick; ``'per_corpus'`` treats
     ``mu |w|^2`` as one term of the whole objective and decays by ``1 - 2 eta mu / n`` per tick,
@@ -230,12 +234,18 @@ def lr_fit_shards(
         raise ValueError(f"rate in {RATES}, clock in {CLOCKS}, penalty in {PENALTIES}")
     if rate == "compounding" and eta0 is None:
         raise ValueError("rate='compounding' needs eta0")
-    shards = schedule.where(F.col("epoch") == 1).select(F.col(id_col).alias("_sid"), F.col("shard").alias("_shard"))
-    docs_by_shard = (
-        docs.select(F.col(id_col).alias("_did"), "y", "buckets")
-        .join(shards, F.col("_did") == F.col("_sid"))
-        .select(F.col("_did").alias(id_col), "y", "buckets", F.col("_shard").alias("shard"))
-    )
+    if "shard" in docs.columns:
+        # Fresh column identities: both sides of the co-group may derive from one table.
+        docs_by_shard = docs.select(
+            F.col(id_col).alias("_did"), F.col("y").alias("_y"), F.col("buckets").alias("_b"), F.col("shard").alias("_s")
+        ).select(F.col("_did").alias(id_col), F.col("_y").alias("y"), F.col("_b").alias("buckets"), F.col("_s").alias("shard"))
+    else:
+        shards = schedule.where(F.col("epoch") == 1).select(F.col(id_col).alias("_sid"), F.col("shard").alias("_shard"))
+        docs_by_shard = (
+            docs.select(F.col(id_col).alias("_did"), "y", "buckets")
+            .join(shards, F.col("_did") == F.col("_sid"))
+            .select(F.col("_did").alias(id_col), "y", "buckets", F.col("_shard").alias("shard"))
+        )
     kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0), penalty)
     return (
         schedule.select(id_col, "shard", "step", "eta")
@@ -287,7 +297,9 @@ def lr_train(
     """
     if 2.0 * eta0 * mu >= 1.0:
         raise ValueError("2 * eta0 * mu must be below 1, or the decay base is not positive")
-    feats = with_buckets(docs.select(id_col, "y", text_col), num_buckets, text_col).select(id_col, "y", "buckets")
+    feats = with_buckets(docs.select(id_col, "y", text_col), num_buckets, text_col).select(
+        id_col, "y", "buckets", shard_of(id_col, num_shards, seed).alias("shard")
+    )
     schedule = lr_schedule(
         docs.select(id_col), eta0=eta0, epochs=epochs, num_shards=num_shards, seed=seed, rate=rate, order=order, id_col=id_col
     )
@@ -295,7 +307,7 @@ def lr_train(
         schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, rate=rate, clock=clock, eta0=eta0,
         penalty=penalty, id_col=id_col
     )
-    nonempty = schedule.select("shard").distinct().count()
+    nonempty = docs.select(shard_of(id_col, num_shards, seed).alias("shard")).distinct().count()
     model = lr_finalize(state, num_shards_nonempty=nonempty)
     labels = F.array(*[F.lit(c) for c in classes])
     return model.where(F.col("weight") != 0.0).select(
