@@ -68,6 +68,13 @@ def test_factor_matrices_round_trip(spark, tmp_path):
     assert all(not math.isnan(v) for v in cells.values())
 
 
+def test_transposed_h_lines_join_pieces_in_id_order(spark, tmp_path):
+    h = spark.createDataFrame([(i, [float(i), -float(i)]) for i in range(1, 24)], "id long, factors array<double>")
+    write_factor_matrices(h.limit(1), h, str(tmp_path / "W"), str(tmp_path / "H"), 2, ids_per_piece=5)
+    lines = [r["value"] for r in spark.read.text(str(tmp_path / "H")).collect()]
+    assert sorted(lines) == sorted([",".join(str(float(i)) for i in range(1, 24)), ",".join(str(-float(i)) for i in range(1, 24))])
+
+
 def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
     d = tmp_path / "many"
     d.mkdir()
