@@ -20,6 +20,7 @@ from lexifact.sources.tables import read_table
 from lexifact.sources.workspace import new_job_dir
 
 MAX_CLASSES = 10_000
+MAX_MODELS = 64
 
 
 def language_classes(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str]]:
@@ -190,7 +191,11 @@ def lr_heldout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = parsed.select("doc_id", F.posexplode("y").alias("ci", "y")).select(
         "doc_id", F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("ci") + 1).alias("label"), "y"
     )
-    models = read_table(spark, data_dir, "published_weights").select("model_id", "num_buckets").distinct().collect()
+    # One plan branch per model: the model list is read to the driver only below a fixed bound.
+    models = read_table(spark, data_dir, "published_weights").select("model_id", "num_buckets").distinct()
+    models = models.limit(MAX_MODELS + 1).collect()
+    if len(models) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} published models; evaluate them in groups")
     scored = None
     for m in sorted(models, key=lambda r: r["model_id"]):
         weights = read_table(spark, data_dir, "published_weights").where(F.col("model_id") == m["model_id"])
