@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from lexifact.functions.seeded import seeded_hash, seeded_uniform
 from lexifact.functions.vectors import dot
+from lexifact.operators.grouping import partition_per_group
 
 FACTOR_SCHEMA = T.StructType(
     [
@@ -283,6 +284,7 @@ def dsgd_step(
     tau0: float = 100.0,
     emit: str = "touched",
     missing: list[float] | None = None,
+    num_blocks: int | None = None,
 ) -> DataFrame:
     """Run SGD through every block of a stratum in parallel: ``side, id, factors``.
 
@@ -292,16 +294,22 @@ def dsgd_step(
     block's rows meet in one task and only that block's factors travel there. ``emit='touched'``
     returns the rows the block updated; ``emit='all'`` returns every factor row, updated or not,
     which lets a training loop skip the merge join. ``missing`` is the start vector of a rated id
-    without a factor row (by default such an id is an error).
+    without a factor row (by default such an id is an error). With ``num_blocks`` both sides are
+    partitioned so that blocks run in separate tasks (see :mod:`lexifact.operators.grouping`).
     """
     if emit not in ("touched", "all"):
         raise ValueError("emit must be 'touched' or 'all'")
     kernel = _block_kernel(float(beta), float(lam), float(tau0), int(n_seen), emit, missing)
     cols = ["block", "user_id", "item_id", "rating", "n_user", "n_item", "_o1", "_o2"]
+    rows = active.select(*cols)
+    vectors = factors.select("block", "side", "id", "factors")
+    if num_blocks is not None:
+        rows = partition_per_group(rows, "block", num_blocks)
+        vectors = partition_per_group(vectors, "block", num_blocks)
     return (
-        active.select(*cols)
+        rows
         .groupBy("block")
-        .cogroup(factors.select("block", "side", "id", "factors").groupBy("block"))
+        .cogroup(vectors.groupBy("block"))
         .applyInPandas(kernel, FACTOR_SCHEMA)
     )
 
@@ -351,7 +359,8 @@ def dsgd_train(
     for t in range(first_iteration, iterations):
         active = select_stratum(assign_strata(with_order(ratings, t, seed, tiebreak), num_blocks, t, seed), stratum)
         blocks = factor_blocks(factors, num_blocks, t, seed, stratum)
-        updated = dsgd_step(active, blocks, n_seen=seen, beta=beta, lam=lam, tau0=tau0, emit="all", missing=missing)
+        updated = dsgd_step(active, blocks, n_seen=seen, beta=beta, lam=lam, tau0=tau0, emit="all", missing=missing,
+                            num_blocks=num_blocks)
         if (t - first_iteration + 1) % checkpoint_every == 0 or t == iterations - 1:
             factors = save(t, updated) if save is not None else updated.checkpoint(eager=True)
         else:

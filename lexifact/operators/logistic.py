@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from lexifact.functions.seeded import seeded_hash
 from lexifact.functions.text import bucket_of, tokenize
 from lexifact.functions.vectors import clamped_sigmoid
+from lexifact.operators.grouping import partition_per_group
 
 # Default class codes in class-index order, and the order in which scores are printed.
 DEFAULT_CLASSES = ["ca", "de", "el", "es", "fr", "ga", "hu", "hr", "nl", "pl", "pt", "ru", "sl", "tr"]
@@ -160,10 +161,13 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
         n_docs = len(feats)
         # per_corpus: the penalty mu |w|^2 belongs to the whole objective, so each example pays 1/n of it
         mu_step = mu / max(n_docs, 1) if penalty == "per_corpus" else mu
-        w = np.zeros((C, num_buckets), dtype=np.float64)
-        last = np.zeros((C, num_buckets), dtype=np.int64)
-        touched = np.zeros((C, num_buckets), dtype=bool)
+        # Bucket-major layout: the C weights of one bucket sit together, so a document's buckets
+        # are gathered and written back as contiguous rows.
+        w = np.zeros((num_buckets, C), dtype=np.float64)
+        last = np.zeros((num_buckets, C), dtype=np.int64)
+        touched = np.zeros(num_buckets, dtype=bool)
         offsets = np.arange(1, C + 1, dtype=np.int64)
+        same_tick = np.zeros(C, dtype=np.int64)
         eta = float(eta0)
         k_end = 0
         for doc_id, i, row_eta in zip(schedule[id_col].to_numpy(), schedule["step"].to_numpy(), schedule["eta"].to_numpy()):
@@ -173,27 +177,28 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
                 eta = eta / (t * t)
             else:
                 eta = float(row_eta)
-            k = C * (i - 1) + offsets if clock == "per_class" else np.full(C, i, dtype=np.int64)
+            k = C * (i - 1) + offsets if clock == "per_class" else same_tick + i
             k_end = int(k[-1])
             j, tf, y = feats[int(doc_id)]
             if j.size == 0:
                 continue
             decay = 1.0 - 2.0 * eta * mu_step
-            wj = w[:, j] * np.power(decay, (k[:, None] - last[:, j]).astype(np.float64))
-            last[:, j] = k[:, None]
-            z = np.clip(wj @ tf, -20.0, 20.0)
+            wj = w[j] * np.power(decay, (k[None, :] - last[j]).astype(np.float64))
+            last[j] = k[None, :]
+            z = np.clip(tf @ wj, -20.0, 20.0)
             p = 1.0 / (1.0 + np.exp(-z))
-            wj += eta * (y - p)[:, None] * tf[None, :]
-            w[:, j] = wj
-            touched[:, j] = True
-        ci, bj = np.nonzero(touched)
+            wj += (eta * (y - p))[None, :] * tf[:, None]
+            w[j] = wj
+            touched[j] = True
+        bj = np.repeat(np.nonzero(touched)[0], C)
+        ci = np.tile(np.arange(C), bj.size // C)
         out = pd.DataFrame(
             {
                 "shard": np.full(ci.size, shard, dtype=np.int32),
                 "class_index": ci.astype(np.int32),
                 "bucket": bj.astype(np.int32),
-                "weight": w[ci, bj],
-                "last_step": last[ci, bj],
+                "weight": w[bj, ci],
+                "last_step": last[bj, ci],
                 "end_clock": np.full(ci.size, k_end, dtype=np.int64),
                 "end_eta": np.full(ci.size, float(eta), dtype=np.float64),
                 "end_mu": np.full(ci.size, float(mu_step), dtype=np.float64),
@@ -218,6 +223,7 @@ def lr_fit_shards(
     eta0: float | None = None,
     penalty: str = "per_example",
     id_col: str = "doc_id",
+    num_shards: int | None = None,
 ) -> DataFrame:
     """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta, end_mu``.
 
@@ -228,7 +234,8 @@ def lr_fit_shards(
     ``eta0`` is needed for ``rate='compounding'``, whose rate is recomputed step by step.
     ``penalty='per_example'`` decays by ``1 - 2 eta mu`` per tick; ``'per_corpus'`` treats
     ``mu |w|^2`` as one term of the whole objective and decays by ``1 - 2 eta mu / n`` per tick,
-    ``n`` being the shard's document count.
+    ``n`` being the shard's document count. With ``num_shards`` both sides are partitioned so
+    that shards run in separate tasks (see :mod:`lexifact.operators.grouping`).
     """
     if rate not in RATES or clock not in CLOCKS or penalty not in PENALTIES:
         raise ValueError(f"rate in {RATES}, clock in {CLOCKS}, penalty in {PENALTIES}")
@@ -247,8 +254,12 @@ def lr_fit_shards(
             .select(F.col("_did").alias(id_col), "y", "buckets", F.col("_shard").alias("shard"))
         )
     kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0), penalty)
+    steps = schedule.select(id_col, "shard", "step", "eta")
+    if num_shards is not None:
+        steps = partition_per_group(steps, "shard", num_shards)
+        docs_by_shard = partition_per_group(docs_by_shard, "shard", num_shards)
     return (
-        schedule.select(id_col, "shard", "step", "eta")
+        steps
         .groupBy("shard")
         .cogroup(docs_by_shard.groupBy("shard"))
         .applyInPandas(kernel, _FIT_SCHEMA)
@@ -305,7 +316,7 @@ def lr_train(
     )
     state = lr_fit_shards(
         schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, rate=rate, clock=clock, eta0=eta0,
-        penalty=penalty, id_col=id_col
+        penalty=penalty, id_col=id_col, num_shards=num_shards
     )
     nonempty = docs.select(shard_of(id_col, num_shards, seed).alias("shard")).distinct().count()
     model = lr_finalize(state, num_shards_nonempty=nonempty)
