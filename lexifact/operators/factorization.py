@@ -478,10 +478,15 @@ def top_items_per_user(
         F.lit(None).cast("array<double>").alias("factors"), ub(F.col("user_id")).alias("ub"), ib(F.col("item_id")).alias("ib"),
     )
     items = h.select("id", "factors", ib(F.col("id")).alias("ib"), F.explode(F.sequence(F.lit(0), F.lit(ub_n - 1))).alias("ub"))
+    # Each (user block, item block) pair is a dense matrix product: spread the pairs over tasks,
+    # at most four partitions per core, whatever the byte size of the factors.
+    cap = 4 * w.sparkSession.sparkContext.defaultParallelism
+    left = partition_per_group(users.unionByName(excl), ["ub", "ib"], ub_n * ib_n, spread=2, max_partitions=cap)
+    right = partition_per_group(items, ["ub", "ib"], ub_n * ib_n, spread=2, max_partitions=cap)
     cands = (
-        users.unionByName(excl)
+        left
         .groupBy("ub", "ib")
-        .cogroup(items.groupBy("ub", "ib"))
+        .cogroup(right.groupBy("ub", "ib"))
         .applyInPandas(_topk_kernel(k), _TOPK_SCHEMA)
     )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc()))

@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def partition_per_group(df: DataFrame, key: str, num_groups: int, spread: int = 4) -> DataFrame:
+def partition_per_group(
+    df: DataFrame, key: str | list[str], num_groups: int, spread: int = 4, max_partitions: int | None = None
+) -> DataFrame:
     """Hash-partition ``df`` by ``key`` into ``spread * num_groups`` partitions.
 
     Several partitions per expected group keep two groups from sharing a task in most cases;
-    the partitions left empty cost nothing.
+    the partitions left empty cost nothing. ``max_partitions`` caps the count when the number of
+    groups grows with the data; the groups then share tasks evenly.
     """
-    return df.repartition(max(1, spread * int(num_groups)), key)
+    keys = [key] if isinstance(key, str) else list(key)
+    n = max(1, spread * int(num_groups))
+    if max_partitions is not None:
+        n = min(n, max(1, int(max_partitions)))
+    return df.repartition(n, *keys)
