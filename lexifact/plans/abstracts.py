@@ -116,7 +116,8 @@ def _fit_state(spark, data_dir, *, num_buckets, eta0, mu, epochs, num_shards, se
     good, _ = training_docs(spark, data_dir, classes)
     feats = lr.with_buckets(good, num_buckets).select("doc_id", "y", "buckets")
     schedule = lr.lr_schedule(good, eta0=eta0, epochs=epochs, num_shards=num_shards, seed=seed)
-    state = lr.lr_fit_shards(schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, eta0=eta0)
+    state = lr.lr_fit_shards(schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, eta0=eta0,
+                             num_shards=num_shards)
     return classes, schedule, state
 
 

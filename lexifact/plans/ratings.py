@@ -196,7 +196,7 @@ def dsgd_step(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     r = mf.with_counts(read_ratings(spark, data_dir))
     start = mf.init_for_ratings(r, 4, seed)
     active = mf.select_stratum(mf.assign_strata(mf.with_order(r, 0, seed, "line_id"), 4, 0, seed), 0)
-    return mf.dsgd_step(active, mf.factor_blocks(start, 4, 0, seed), n_seen=0, beta=0.6, lam=0.1)
+    return mf.dsgd_step(active, mf.factor_blocks(start, 4, 0, seed), n_seen=0, beta=0.6, lam=0.1, num_blocks=4)
 
 
 def dsgd_block_update(spark: SparkSession, data_dir: str, user_id: int = 17) -> DataFrame:
