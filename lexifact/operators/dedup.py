@@ -1,30 +1,16 @@
-"""Removing identical copies of rows that share a key.
-
-A plain ``dropDuplicates(key)`` shuffles every row, text and all. When copies are rare, only the
-keys need to move: the repeated keys are found with a key-only aggregation (partial counts on the
-map side), rows with a unique key pass straight through, and only the rows of repeated keys are
-shuffled to keep one copy each. The repeated-key table is broadcast when its measured size is
-under ``broadcast_limit`` keys; above that the rows are joined to it by a normal shuffle join.
-"""
+"""Removing identical copies of rows that share a key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, key: str, *, broadcast_limit: int = 2_000_000) -> DataFrame:
-    """One row per ``key``, for tables whose rows equal in ``key`` are copies in every column."""
-    from pyspark import StorageLevel
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for tables whose rows equal in ``key`` are copies in every column.
 
-    repeated = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return df
-    side = F.broadcast(repeated) if n_repeated <= broadcast_limit else repeated
-    single = df.join(side, key, "left_anti")
-    copies = df.join(side, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(copies)
+    The rows are shuffled once, by key, and later steps run in the same partitions: at least one per
+    core, since the text work that follows costs far more than the bytes suggest. Only the columns
+    that the caller goes on to use are moved.
+    """
+    partitions = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(partitions, key).dropDuplicates([key])

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifact.operators import naive_bayes as nb
-from lexifact.plans.common import spread
 from lexifact.sources.count_table import count_lines, parse_count_lines, write_count_table, write_key_counts
 from lexifact.sources.labeled_text import newswire_documents
 from lexifact.sources.tables import read_table
 from lexifact.sources.workspace import new_job_dir
 
-DECEMBER = "2026-12-01 00:00:00"
+DECEMBER = "2026-12-01 00:00:00Z"
 
 
 def newswire_docs(spark: SparkSession, data_dir: str, where=None) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +29,7 @@ def newswire_docs(spark: SparkSession, data_dir: str, where=None) -> tuple[DataF
     lines = read_table(spark, data_dir, "newswire_lines").select("line_id", "line", "loaded_at")
     if where is not None:
         lines = lines.where(where)
-    return newswire_documents(spread(lines))
+    return newswire_documents(lines)
 
 
 def newswire_features(spark: SparkSession, data_dir: str, where=None) -> DataFrame:

@@ -290,13 +290,13 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.current_ratings(events(spark, data_dir))
 
 
-def ratings_as_of(spark: SparkSession, data_dir: str, before: str = "2026-12-01 00:00:00") -> DataFrame:
+def ratings_as_of(spark: SparkSession, data_dir: str, before: str = "2026-12-01 00:00:00Z") -> DataFrame:
     return ev.current_ratings(events(spark, data_dir), before=before)
 
 
 def mf_shape_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct users and items per UTC month of event time (HyperLogLog++)."""
-    e = events(spark, data_dir).withColumn("month", F.date_format(F.col("event_time"), "yyyy-MM"))
+    e = events(spark, data_dir).withColumn("month", F.date_format(F.to_utc_timestamp("event_time", F.current_timezone()), "yyyy-MM"))
     return e.groupBy("month").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
         F.approx_count_distinct("item_id", rsd).cast("double").alias("items"),
@@ -320,12 +320,14 @@ def dsgd_train_current_ratings(spark: SparkSession, data_dir: str, seed: int = 4
     return factors
 
 
-def incremental_dsgd_refresh(spark: SparkSession, data_dir: str, iterations: int = 4, num_blocks: int = 4,
+def incremental_dsgd_refresh(spark: SparkSession, data_dir: str, passes: int = 1, num_blocks: int = 4,
                              beta: float = 0.8, lam: float = 1.0, seed: int = 42) -> DataFrame:
     """Warm-start from the saved factors and refresh them with the ratings changed since the save.
 
-    Changed ratings are current ratings whose winning event is later than the newest saved row.
-    Penalty counts come from all current ratings. Ids first seen in the changes start fresh.
+    Changed ratings are current ratings of pairs with an event that arrived after the newest saved row,
+    however long before that the user acted.
+    Each pass draws blocks once and updates all their strata in turn, so it uses every changed rating
+    once. Penalty counts come from all current ratings. Ids first seen in the changes start fresh.
     Returns every saved or newly rated ``side, id, factors``.
     """
     from lexifact.sources.workspace import ensure_checkpoint_dir
@@ -334,12 +336,17 @@ def incremental_dsgd_refresh(spark: SparkSession, data_dir: str, iterations: int
     usable, _ = saved_factors(spark, data_dir)
     since = usable.agg(F.max("saved_at").alias("t")).first()["t"]
     cur = mf.with_counts(current_ratings(spark, data_dir))
-    changed = cur.where(F.col("updated_at") > F.lit(since)) if since is not None else cur
+    arrived = events(spark, data_dir).where(F.col("ingest_time") > F.lit(since)).select("user_id", "item_id").distinct()
+    changed = cur.join(arrived, ["user_id", "item_id"], "left_semi") if since is not None else cur
     changed = changed.checkpoint(eager=True)
     saved = usable.select("side", "id", "factors")
     fresh = mf.init_for_ratings(changed, SAVED_RANK, seed).join(saved, ["side", "id"], "left_anti")
-    factors, _ = mf.dsgd_train(changed, rank=SAVED_RANK, num_blocks=num_blocks, iterations=iterations, beta=beta,
-                               lam=lam, seed=seed, start=saved.unionByName(fresh))
+    factors, seen = saved.unionByName(fresh), 0
+    for t in range(passes):
+        for stratum in range(num_blocks):
+            factors, _ = mf.dsgd_train(changed, rank=SAVED_RANK, num_blocks=num_blocks, iterations=t + 1, first_iteration=t, beta=beta,
+                                       lam=lam, seed=seed, start=factors, n_seen=seen, stratum=stratum)
+            seen += mf.stratum_sizes(changed, num_blocks, range(t, t + 1), seed, stratum)[0]
     return factors
 
 

@@ -35,7 +35,7 @@ def split_labeled_lines(lines: DataFrame, id_col: str = "line_id", line_col: str
     return docs, quarantine
 
 
-def newswire_documents(lines: DataFrame, *, broadcast_limit: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
+def newswire_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents of a newswire line table whose repeated ``line_id`` rows are identical copies.
 
     Lines without a tab become the quarantine from their ids alone; only lines with a tab go
@@ -44,7 +44,7 @@ def newswire_documents(lines: DataFrame, *, broadcast_limit: int = 2_000_000) ->
     """
     has_tab = F.instr(F.col("line"), "\t") > 0
     quarantine = lines.where(~has_tab).select("line_id").distinct().select("line_id", F.lit("no_tab").alias("reason"))
-    unique = drop_copies(lines.where(has_tab), "line_id", broadcast_limit=broadcast_limit)
+    unique = drop_copies(lines.where(has_tab), "line_id")
     docs, _ = split_labeled_lines(unique)
     return docs, quarantine
 
@@ -90,15 +90,11 @@ def read_labeled_text(spark: SparkSession, path: str, on_malformed: str = "drop"
         F.monotonically_increasing_id().alias("_mono"),
     )
     lines = number_lines(raw).select("line_id", F.col("value").alias("line"))
-    docs, quarantine = split_labeled_lines(lines)
     if on_malformed == "fail":
-        docs = docs.unionByName(
-            quarantine.select(
-                F.lit(None).cast("long").alias("doc_id"),
-                F.raise_error(F.concat(F.lit("line without a tab at position "), F.col("line_id").cast("string"))).cast("string").alias("label_field"),
-                F.lit(None).cast("string").alias("text"),
-                F.lit(None).cast("string").alias("line"),
-            ),
-            allowMissingColumns=True,
-        )
+        # A filter stays in the plan whatever columns are read, so even a count meets the bad line.
+        has_tab, label_field, body = first_tab_split("line")
+        error = F.raise_error(F.concat(F.lit("line without a tab at position "), F.col("line_id").cast("string")))
+        checked = lines.where(F.when(has_tab, True).otherwise(error.cast("boolean")))
+        return checked.select(F.col("line_id").alias("doc_id"), label_field.alias("label_field"), body.alias("text"))
+    docs, _ = split_labeled_lines(lines)
     return docs.select("doc_id", "label_field", "text")

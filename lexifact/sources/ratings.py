@@ -18,13 +18,13 @@ RATING_LINE = f"(?s)^{_WS}([0-9]+){_WS},{_WS}([0-9]+){_WS},{_WS}([+-]?[0-9]+(?:\
 _TRIM = " \t\n\x0B\f\r"
 
 
-def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_rating_lines(lines: DataFrame, line_col: str = "line", fail: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(ratings, quarantine)``.
 
     ``ratings`` keeps the input columns except the line and adds ``user_id, item_id`` (bigint) and
     ``rating`` (double). ``quarantine`` holds the other lines unchanged. One regex match checks
     the layout; the fields are then cut with a plain split and trimmed, so the parse stays cheap
-    even where Catalyst repeats it in a pushed-down filter.
+    even where Catalyst repeats it in a pushed-down filter. With ``fail`` the first bad line raises.
     """
     line = F.col(line_col)
     shaped = line.rlike(RATING_LINE)
@@ -45,6 +45,11 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
             F.coalesce((F.col("user_id") >= 1) & (F.col("item_id") >= 1) & F.col("rating").isNotNull(), F.lit(False)),
         )
     )
+    if fail:
+        # A filter stays in the plan whatever columns are read, so even a count meets the bad line.
+        error = F.raise_error(F.concat(F.lit("malformed rating line: "), line)).cast("boolean")
+        tagged = tagged.where(F.when(F.col("_ok"), True).otherwise(error))
+        return tagged.drop("_ok", line_col), lines.where("false")
     ratings = tagged.where(F.col("_ok")).drop("_ok", line_col)
     quarantine = tagged.where(~F.col("_ok")).drop("_ok", "user_id", "item_id", "rating")
     return ratings, quarantine
@@ -56,14 +61,7 @@ def read_ratings(spark: SparkSession, path: str, on_malformed: str = "drop") ->
     ``on_malformed='fail'`` raises on the first line that is not a rating.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
-    ratings, quarantine = parse_rating_lines(lines)
-    if on_malformed == "fail":
-        bad = quarantine.select(
-            F.raise_error(F.concat(F.lit("malformed rating line: "), F.col("line"))).cast("long").alias("user_id"),
-            F.lit(None).cast("long").alias("item_id"),
-            F.lit(None).cast("double").alias("rating"),
-        )
-        return ratings.select("user_id", "item_id", "rating").unionByName(bad)
-    if on_malformed != "drop":
+    if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
+    ratings, _ = parse_rating_lines(lines, fail=on_malformed == "fail")
     return ratings.select("user_id", "item_id", "rating")

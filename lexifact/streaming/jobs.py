@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lexifact.functions.text import cat_labels, first_tab_split, tokenize
 from lexifact.operators import logistic as lr
 from lexifact.operators.naive_bayes import ALL
+from lexifact.operators.rating_events import first_arrivals, rejected_upserts, winners
 from lexifact.streaming.changelog import batch_writer, read_all, read_latest, run_available
 
 EVENT_SCHEMA = (
@@ -42,41 +43,31 @@ def _stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger:
 # ---------------------------------------------------------------- current ratings
 
 
-def rating_upserts(spark: SparkSession, source: str, job_dir: str, *, max_files_per_trigger: int | None = None,
-                   dedup_horizon: str = "10 days") -> DataFrame:
+def rating_upserts(spark: SparkSession, source: str, job_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply rating events to the current-ratings table; returns ``user_id, item_id, rating, updated_at``.
 
-    Repeated ``event_id`` rows are dropped by a state-store de-duplication kept for
-    ``dedup_horizon`` of event time (copies share their event time). Upserts without a rating go
-    to ``quarantine``. The state store keeps, per pair, the winning event (greatest
-    ``(event_time, event_id)``, deletes included as tombstones), so a late older event never
-    overrides a newer one; each micro-batch publishes the pairs whose winner changed.
+    The state store keeps the first arrival of every ``event_id``, without a time limit, so an event
+    counts however late it comes and a repeated one counts once. Each micro-batch publishes the events
+    it added or corrected, and the current ratings follow from them by the rule of the batch job:
+    upserts without a rating are ignored (and listed in ``quarantine``), and the greatest
+    ``(event_time, event_id)`` of a pair wins. Ids stay in state forever; use the RocksDB state store
+    for large streams.
     """
-    events = _stream(spark, source, EVENT_SCHEMA, max_files_per_trigger)
-    bad = events.where((F.col("op") == "upsert") & F.col("rating").isNull())
-    run_available(
-        bad.writeStream.format("parquet").option("path", posixpath.join(job_dir, "quarantine")),
-        posixpath.join(job_dir, "_checkpoint_quarantine"),
-    )
-    good = (
-        events.where(~((F.col("op") == "upsert") & F.col("rating").isNull()))
-        .withWatermark("event_time", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    winners = good.groupBy("user_id", "item_id").agg(F.max(F.struct("event_time", "event_id", "op", "rating")).alias("w"))
-    flat = winners.select("user_id", "item_id", F.col("w.event_time").alias("event_time"), F.col("w.event_id").alias("event_id"),
-                          F.col("w.op").alias("op"), F.col("w.rating").alias("rating"))
-    run_available(
-        flat.writeStream.outputMode("update").foreachBatch(batch_writer(posixpath.join(job_dir, "winners"))),
-        posixpath.join(job_dir, "_checkpoint"),
-    )
+    arrivals = first_arrivals(_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger))
+    published = posixpath.join(job_dir, "events")
+    publish, reject = batch_writer(published), batch_writer(posixpath.join(job_dir, "quarantine"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, batch_id)
+        reject(rejected_upserts(spark.read.parquet(posixpath.join(published, f"_batch={batch_id}"))), batch_id)
+
+    run_available(arrivals.writeStream.outputMode("update").foreachBatch(write), posixpath.join(job_dir, "_checkpoint"))
     return current_ratings_table(spark, job_dir)
 
 
 def current_ratings_table(spark: SparkSession, job_dir: str) -> DataFrame:
-    cur = read_latest(spark, posixpath.join(job_dir, "winners"), ["user_id", "item_id"],
-                      "user_id bigint, item_id bigint, event_time timestamp, event_id bigint, op string, rating double")
-    return cur.where(F.col("op") != "delete").select("user_id", "item_id", "rating", F.col("event_time").alias("updated_at"))
+    events = read_latest(spark, posixpath.join(job_dir, "events"), ["event_id"], EVENT_SCHEMA)
+    return winners(events).where(F.col("op") != "delete").select("user_id", "item_id", "rating", F.col("event_time").alias("updated_at"))
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -125,14 +116,13 @@ def nb_stream_counts(spark: SparkSession, source: str, job_dir: str, *, max_file
     streaming aggregation sums per key.
     """
     lines = _stream(spark, source, NEWSWIRE_SCHEMA, max_files_per_trigger).select("line_id", "line")
-    unique = lines.dropDuplicates(["line_id"])
     has_tab, label_field, body = first_tab_split("line")
     run_available(
-        unique.where(~has_tab).select("line_id", F.lit("no_tab").alias("reason"))
+        lines.where(~has_tab).select("line_id").dropDuplicates(["line_id"]).select("line_id", F.lit("no_tab").alias("reason"))
         .writeStream.format("parquet").option("path", posixpath.join(job_dir, "quarantine")),
         posixpath.join(job_dir, "_checkpoint_quarantine"),
     )
-    docs = unique.where(has_tab).select(tokenize(body).alias("tokens"), cat_labels(label_field).alias("labels"))
+    docs = lines.where(has_tab).dropDuplicates(["line_id"]).select(tokenize(body).alias("tokens"), cat_labels(label_field).alias("labels"))
     per_label = docs.select(F.explode(F.concat(F.array(F.lit(ALL)), F.col("labels"))).alias("label"), "tokens")
     kinds = F.when(
         F.col("label") == ALL, F.array(F.struct(F.lit("Y=*").alias("key"), F.lit(1).cast("long").alias("n")))

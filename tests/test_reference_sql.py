@@ -47,9 +47,9 @@ CASES = [
 
 
 # In the odd tables some event ids are reused by different events. Batch jobs keep the first
-# arrival of each id; a stream keeps whichever copy its micro-batch meets first, so the streaming
-# event jobs are compared on the regular tables only.
-STREAMED_EVENTS = {"rating_counts_hourly_stream", "rating_events_upsert_job"}
+# arrival of each id; a stream keeps whichever copy its micro-batch meets first, so the hourly
+# counts are compared on the regular tables only.
+STREAMED_EVENTS = {"rating_counts_hourly_stream"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -41,7 +41,7 @@ def test_upserts_survive_a_restart(spark, sf001, tmp_path):
     batch = ev.current_ratings(spark.read.parquet(os.path.join(sf001, "rating_events.parquet")))
     assert _same(again, batch)
     # at least one micro-batch per input file (no-data batches that advance the watermark add more)
-    assert len([d for d in os.listdir(os.path.join(job, "winners")) if d.startswith("_batch=")]) >= 4
+    assert len([d for d in os.listdir(os.path.join(job, "events")) if d.startswith("_batch=")]) >= 4
 
 
 def test_nb_stream_counts_equal_batch(spark, odd, tmp_path):
