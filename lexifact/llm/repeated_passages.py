@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexifact.llm.shingles import run_hashes, word_hashes
+from lexifact.llm.shingles import mixed, run_hashes, word_hashes
 from lexifact.sources.tables import read_table
 
 MIN_WORDS = 20
@@ -107,7 +107,12 @@ def _starts_read(written: bytes, counts: np.ndarray) -> np.ndarray:
 
 
 def _repeats(table: pa.Table) -> pa.Table:
-    """The runs of one split of the index that start earlier as well, as (id, starts)."""
+    """The runs of one split of the index that start earlier as well.
+
+    They are dealt to buckets of documents, each with its ids and starts in one row, so that the number
+    of rows does not grow with the splits a document's runs lie in.
+    """
+    splits = table["splits"][0].as_py()
     columns = {name: table[name].to_pylist() for name in ("docs", "counts", "starts", "runs")}
     counts = [np.frombuffer(c, np.uint32).astype(np.int64) for c in columns["counts"]]
     doc = np.concatenate([np.repeat(np.cumsum(np.frombuffer(d, np.int64)), c) for d, c in zip(columns["docs"], counts)])
@@ -124,46 +129,62 @@ def _repeats(table: pa.Table) -> pa.Table:
         source = np.repeat(first, np.diff(np.append(first, len(run))))
         later = (doc != doc[source]) | (start != start[source])
         doc, start = doc[later], start[later]
-    order = np.argsort(doc, kind="stable")
-    doc, start = doc[order], start[order]
-    cuts = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1) != 0)
+    bucket = (mixed(doc.view(np.uint64)) % np.uint64(splits)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    doc, start, bucket = doc[order], start[order].astype(np.int32), bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    pieces = list(zip(cuts, np.append(cuts[1:], len(bucket))))
     return pa.table({
-        "id": pa.array(doc[cuts], pa.int64()),
-        "starts": pa.ListArray.from_arrays(pa.array(np.append(cuts, len(doc)), pa.int32()), pa.array(start, pa.int32())),
+        "bucket": pa.array(bucket[cuts], pa.int64()),
+        "docs": pa.array([doc[a:b].tobytes() for a, b in pieces], pa.binary()),
+        "starts": pa.array([start[a:b].tobytes() for a, b in pieces], pa.binary()),
     })
 
 
-def factors(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Greedy factors (first word, end) of a document, given where runs with an earlier source start.
+def factors(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy factors (document, first word, end), given where runs with an earlier source start.
 
-    A factor goes on as long as the next run has a source or lies within the words already covered.
+    A factor goes on as long as the next run has a source or begins within the words already covered.
     """
-    starts = np.unique(starts)
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > size)
-    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(starts) - 1)
-    return [(int(a), int(b) + size) for a, b in zip(starts[firsts], starts[lasts])]
-
-
-def _cut(size: int):
-    @F.arrow_udf("struct<n_words: long, n_removed: long, kept: binary>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        n_words, n_removed, kept = [], [], []
-        for text, repeated in zip(texts, starts):
-            words = (text.as_py() or b"").split()
-            total = len(words)
-            if repeated.is_valid:
-                for a, b in reversed(factors(repeated.values.to_numpy(), size)):
-                    del words[a:b]
-            n_words.append(total)
-            n_removed.append(total - len(words))
-            kept.append(b"\x20".join(words))
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary())], names=["n_words", "n_removed", "kept"]
-        )
-
-    return cut
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    if not len(doc):
+        return doc, start, start
+    breaks = np.flatnonzero((doc[1:] != doc[:-1]) | (start[1:] - start[:-1] > size))
+    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(doc) - 1)
+    return doc[firsts], start[firsts], start[lasts] + size
+
+
+def _factored(size: int):
+    def factored(table: pa.Table) -> pa.Table:
+        doc = np.concatenate([np.frombuffer(d, np.int64) for d in table["docs"].to_pylist()])
+        start = np.concatenate([np.frombuffer(s, np.int32) for s in table["starts"].to_pylist()])
+        doc, first, end = factors(doc, start, size)
+        cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+        offsets = pa.array(np.append(cuts, len(doc)), pa.int32())
+        return pa.table({
+            "id": pa.array(doc[cuts], pa.int64()),
+            "firsts": pa.ListArray.from_arrays(offsets, pa.array(first, pa.int32())),
+            "ends": pa.ListArray.from_arrays(offsets, pa.array(end, pa.int32())),
+        })
+
+    return factored
+
+
+def _cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
+    n_words, n_removed, kept = [], [], []
+    for text, first, end in zip(texts, firsts, ends):
+        words = (text.as_py() or b"").split()
+        total = len(words)
+        if first.is_valid:
+            for a, b in zip(reversed(first.as_py()), reversed(end.as_py())):
+                del words[a:b]
+        n_words.append(total)
+        n_removed.append(total - len(words))
+        kept.append(b"\x20".join(words))
+    return pa.StructArray.from_arrays(
+        [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary())], names=["n_words", "n_removed", "kept"]
+    )
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -179,9 +200,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.withColumn("id", F.coalesce("given", F.lit(_NO_ID)))
     splits = max(16, 2 * rows.rdd.getNumPartitions())
     index = rows.select("id", "text").mapInArrow(_index(splits, min_words), _ENTRY)
-    repeats = index.groupBy("split").applyInArrow(_repeats, "id long, starts array<int>")
-    of_doc = repeats.groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    cut = rows.join(of_doc, "id", "left").select("given", _cut(min_words)("text", "starts").alias("c"))
+    repeats = index.withColumn("splits", F.lit(splits)).groupBy("split").applyInArrow(_repeats, "bucket long, docs binary, starts binary")
+    of_doc = repeats.groupBy("bucket").applyInArrow(_factored(min_words), "id long, firsts array<int>, ends array<int>")
+    cut = F.arrow_udf(_cut, "struct<n_words: long, n_removed: long, kept: binary>")
+    cut = rows.join(of_doc, "id", "left").select("given", cut("text", "firsts", "ends").alias("c"))
     return cut.select(F.col("given").alias(id_col), "c.*")
 
 
