@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexifact.llm.chunk_encoder import tokenizer_definition, tokenizers_encoder
-from lexifact.llm.staging import staged
 from lexifact.sources.tables import read_table
 from lexifact.sources.workspace import new_job_dir
 
@@ -54,7 +53,10 @@ def encode_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
             shifted = np.zeros_like(widest)
             shifted[: len(ids) - (count - covered)] = widest[count - covered :]
             widest, covered = np.maximum(widest, shifted), count
-        best[(widest <= width) & (left >= count)] = selector
+        fits = (widest <= width) & (left >= count)
+        if not fits.any():
+            break  # nor will more ids of fewer bits
+        best[fits] = selector
     follow = (np.arange(len(ids)) + COUNTS[best]).tolist()
     starts, at = [], 0
     while at < len(follow):
@@ -120,12 +122,13 @@ def coded_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", te
 
 
 def write_token_files(coded: DataFrame, path: str) -> None:
-    """Write coded documents to ``path`` in ascending id order, one file per id range.
+    """Write coded documents to ``path`` in ascending id order, one file per id range. Ids are numbers.
 
     A row is a block: its shard and the shard's tokens before it, and per document the id, the number
     of ids and of words.
     """
     id_type = coded.schema["doc_id"].dataType
+    ids = coded.select("doc_id")
     schema = T.StructType([
         T.StructField("shard", T.LongType()), T.StructField("first_token", T.LongType()),
         T.StructField("doc_ids", T.ArrayType(id_type)), T.StructField("n_tokens", T.ArrayType(T.LongType())),
@@ -159,8 +162,12 @@ def write_token_files(coded: DataFrame, path: str) -> None:
         if sizes:
             yield block()
 
-    ordered = coded.select("doc_id", "n_tokens", "words").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(blocks, schema).write.option("compression", "none").parquet(path)
+    # Ranges are cut by the ids alone; a range partitioning would encode all texts once more to sample them.
+    files = max(1, ids.rdd.getNumPartitions())
+    cuts = ids.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [1.0], 10 * files)).first()[0] or []
+    range_ = F.size(F.filter(F.lit(sorted(set(cuts))).cast(T.ArrayType(id_type)), lambda cut: cut < F.col("doc_id")))
+    ordered = coded.select("doc_id", "n_tokens", "words").repartitionById(len(set(cuts)) + 1, F.greatest(range_, F.lit(0)))
+    ordered.sortWithinPartitions("doc_id").mapInArrow(blocks, schema).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -170,7 +177,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.parquet(path)
     id_type = blocks.schema["doc_ids"].dataType.elementType
-    # One row per file written, each with the number of tokens in it.
+    # One row of two numbers per file, less than the file listing that the driver holds anyway.
     totals = blocks.groupBy("shard").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     shards = totals.select("shard", before.alias("base"))
@@ -194,7 +201,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     columns = ["shard", "first_token", "doc_ids", "n_tokens", "words"]
     return (
-        blocks.select(columns).mapInArrow(decode, schema).join(shards, "shard")
+        blocks.select(columns).mapInArrow(decode, schema).join(F.broadcast(shards), "shard")
         .select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
     )
 
@@ -205,5 +212,5 @@ def token_files_of_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     Null and empty texts consist of the end id alone.
     """
     path = posixpath.join(out_dir or new_job_dir(spark, "token-files"), "tokens")
-    write_token_files(staged(coded_documents(read_table(spark, data_dir, "documents"), tokenizer_definition()), "coded"), path)
+    write_token_files(coded_documents(read_table(spark, data_dir, "documents"), tokenizer_definition()), path)
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
