@@ -107,6 +107,11 @@ def tokenizers_encoder(definition: str) -> ChunkEncoder:
     return _LOADED[key]
 
 
+def release_encoders() -> None:
+    """Free what a reused Python worker still holds from an earlier encoding stage."""
+    _LOADED.clear()
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """Read a tokenizer definition; by default byte_bpe_50k.json in the folder TOKENIZER_DIR."""
     import os

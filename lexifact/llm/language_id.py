@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexifact.llm.chunk_encoder import release_encoders
 from lexifact.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -24,6 +25,7 @@ SWITCH_PENALTY = 12.0
 _BINS = 1 << 16
 _ORDERS = (2, 3, 4)
 _SLICE = 1_000_000
+_BATCH = 6_000_000  # characters labelled at a time
 
 # First code points of scripts (and of what lies between them), in ascending order.
 _SCRIPT_STARTS = np.array([
@@ -174,8 +176,16 @@ def language_column(spark: SparkSession, text: Column, model: LanguageModel) ->
 
     @F.arrow_udf(_RESULT)
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_encoders()
         for texts in batches:
-            yield _detect(held.value, texts.to_pylist())
+            done, waiting, size = [], [], 0
+            for text in texts.to_pylist():
+                waiting.append(text)
+                size += len(text or "")
+                if size >= _BATCH:
+                    done.append(_detect(held.value, waiting))
+                    waiting, size = [], 0
+            yield pa.concat_arrays([*done, _detect(held.value, waiting)] if waiting or not done else done)
 
     return detect(text)
 

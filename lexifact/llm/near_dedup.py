@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexifact.llm.chunk_encoder import release_encoders
 from lexifact.llm.shingles import mixed, run_hashes, word_hashes
 from lexifact.llm.staging import connected_components, staged
 from lexifact.sources.tables import read_table
@@ -82,6 +83,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     import xxhash
 
+    release_encoders()
     for texts in batches:
         contents: list[bytes | None] = []
         keys: list[np.ndarray] = []
