@@ -25,6 +25,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 from lexifact.functions.seeded import seeded_hash, seeded_uniform
 from lexifact.functions.vectors import dot
 from lexifact.operators.grouping import partition_per_group
+from lexifact.sources.workspace import ensure_checkpoint_dir, new_job_dir
 
 FACTOR_SCHEMA = T.StructType(
     [
@@ -61,22 +63,27 @@ def matrix_shape(ratings: DataFrame) -> DataFrame:
     )
 
 
+def id_ranges(ids: DataFrame, num_ranges: int) -> DataFrame:
+    """Add ``_r``: ascending ranges of ``id`` that hold about equally many rows."""
+    if num_ranges < 2:
+        return ids.withColumn("_r", F.lit(0.0))
+    shares = [i / num_ranges for i in range(1, num_ranges)]
+    cuts = ids.agg(F.percentile_approx("id", shares, max(10_000, 20 * num_ranges)).alias("cuts")).first()["cuts"]
+    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="_x", outputCol="_r")
+    return ranges.transform(ids.withColumn("_x", F.col("id").cast("double"))).drop("_x")
+
+
 def dense_ids(ratings: DataFrame, col: str, ids_per_range: int = 1_000_000) -> DataFrame:
     """``id, idx``: distinct ids numbered ``0..n-1`` in ascending order.
 
-    Ids are cut into value ranges of at most ``ids_per_range`` ids, numbered inside each range by
-    a window partitioned by range, and shifted by the number of ids in lower ranges, taken from a
-    small per-range count table (one row per range). No step sees all ids in one task.
+    Ids are cut at quantiles into ranges of about ``ids_per_range`` ids, however unevenly their
+    values lie, numbered inside each range by a window partitioned by range, and shifted by the
+    number of ids in lower ranges, taken from a small per-range count table (one row per range).
+    No step sees all ids in one task. NULL ids get no number.
     """
-    ids = ratings.select(F.col(col).alias("id")).distinct()
-    stats = ids.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    spark = ratings.sparkSession
-    if not stats["n"]:
-        return spark.createDataFrame([], "id bigint, idx bigint")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    num_ranges = max(1, math.ceil(n / ids_per_range))
-    width = max(1, math.ceil((hi - lo + 1) / num_ranges))
-    ranged = ids.withColumn("_r", ((F.col("id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    ids = ratings.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
+    ranged = id_ranges(ids, math.ceil(ids.count() / ids_per_range))
     sizes = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_r", F.coalesce(F.sum("_n").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
@@ -94,19 +101,26 @@ def id_table(ratings: DataFrame, col: str) -> DataFrame:
     return dense_ids(ratings, col).join(rating_counts(ratings, col), "id")
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """The table saved and read back. Joined with it, a heavy id's ratings can be split over tasks,
+    which adaptive execution does not do beside a side that is still being aggregated."""
+    ensure_checkpoint_dir(table.sparkSession)
+    return table.checkpoint()
+
+
 def with_counts(ratings: DataFrame) -> DataFrame:
     """Attach ``n_user`` and ``n_item`` (observations over the whole input) to every rating."""
-    users = rating_counts(ratings, "user_id").select(F.col("id").alias("user_id"), F.col("n").alias("n_user"))
-    items = rating_counts(ratings, "item_id").select(F.col("id").alias("item_id"), F.col("n").alias("n_item"))
+    users = _written(rating_counts(ratings, "user_id")).select(F.col("id").alias("user_id"), F.col("n").alias("n_user"))
+    items = _written(rating_counts(ratings, "item_id")).select(F.col("id").alias("item_id"), F.col("n").alias("n_item"))
     return ratings.join(users, "user_id").join(items, "item_id")
 
 
 def recode_ratings(ratings: DataFrame) -> DataFrame:
     """Attach ``user_idx, item_idx`` (dense, ascending) and ``n_user, n_item`` to every rating."""
-    users = id_table(ratings, "user_id").select(
+    users = _written(id_table(ratings, "user_id")).select(
         F.col("id").alias("user_id"), F.col("idx").alias("user_idx"), F.col("n").alias("n_user")
     )
-    items = id_table(ratings, "item_id").select(
+    items = _written(id_table(ratings, "item_id")).select(
         F.col("id").alias("item_id"), F.col("idx").alias("item_idx"), F.col("n").alias("n_item")
     )
     return ratings.join(users, "user_id").join(items, "item_id")
@@ -115,15 +129,15 @@ def recode_ratings(ratings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- strata and factors
 
 
-def user_block(user: F.Column, num_blocks: int, iteration: int, seed: int) -> F.Column:
+def user_block(user: F.Column, num_blocks: int, iteration: int | F.Column, seed: int) -> F.Column:
     return (seeded_hash(seed, "u", iteration, user) % num_blocks).cast("int")
 
 
-def item_block(item: F.Column, num_blocks: int, iteration: int, seed: int) -> F.Column:
+def item_block(item: F.Column, num_blocks: int, iteration: int | F.Column, seed: int) -> F.Column:
     return (seeded_hash(seed, "i", iteration, item) % num_blocks).cast("int")
 
 
-def assign_strata(ratings: DataFrame, num_blocks: int, iteration: int, seed: int = 42) -> DataFrame:
+def assign_strata(ratings: DataFrame, num_blocks: int, iteration: int | F.Column, seed: int = 42) -> DataFrame:
     """Add ``block_row, block_col, stratum`` for one iteration's fresh blocks."""
     return (
         ratings.withColumn("block_row", user_block(F.col("user_id"), num_blocks, iteration, seed))
@@ -268,12 +282,28 @@ def _block_kernel(beta: float, lam: float, tau0: float, n_seen: int, emit: str,
     return run
 
 
-def with_order(ratings: DataFrame, iteration: int, seed: int, tiebreak: str | None) -> DataFrame:
+def with_order(ratings: DataFrame, iteration: int | F.Column, seed: int, tiebreak: str | None) -> DataFrame:
     """Add the within-block order: a seeded hash of ``(iteration, user, item)``, then ``tiebreak``."""
     o2 = F.col(tiebreak).cast("long") if tiebreak else F.lit(0).cast("long")
     return ratings.withColumn("_o1", seeded_hash(seed, "ord", iteration, F.col("user_id"), F.col("item_id"))).withColumn("_o2", o2)
 
 
+def lay_out_iterations(ratings: DataFrame, num_blocks: int, iterations: range, seed: int, stratum: int = 0,
+                       tiebreak: str | None = None) -> DataFrame:
+    """The ratings every iteration trains on, with ``_t`` (the iteration), block and order keys.
+
+    One pass over the ratings finds them for all iterations and saves them in a folder per
+    iteration, so that an iteration reads its own ``1 / num_blocks`` of the ratings and no others.
+    """
+    spark = ratings.sparkSession
+    t = F.col("_t")
+    repeated = ratings.withColumn("_t", F.explode(F.array(*[F.lit(i) for i in iterations]).cast("array<int>")))
+    active = select_stratum(assign_strata(with_order(repeated, t, seed, tiebreak), num_blocks, t, seed), stratum)
+    path = new_job_dir(spark, "dsgd-iterations")
+    active.repartition("_t", "block").write.partitionBy("_t").parquet(path)
+    return spark.read.schema(active.schema).parquet(path)
+
+
 def dsgd_step(
     active: DataFrame,
     factors: DataFrame,
@@ -347,26 +377,24 @@ def dsgd_train(
     """
     if checkpoint_every < 1:
         raise ValueError("checkpoint_every must be at least 1")
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
     spark = ratings.sparkSession
     factors = start if start is not None else init_for_ratings(ratings, rank, seed)
-    sizes = stratum_sizes(ratings, num_blocks, range(0, iterations), seed, stratum)
-    seen = sum(sizes[:first_iteration]) if n_seen is None else int(n_seen)
+    planned = lay_out_iterations(ratings, num_blocks, range(first_iteration, iterations), seed, stratum, tiebreak)
+    sizes = {r["_t"]: r["count"] for r in planned.groupBy("_t").count().collect()}
+    seen = sum(stratum_sizes(ratings, num_blocks, range(first_iteration), seed, stratum)) if n_seen is None else int(n_seen)
     if save is None:
         ensure_checkpoint_dir(spark)
     history = []
     for t in range(first_iteration, iterations):
-        active = select_stratum(assign_strata(with_order(ratings, t, seed, tiebreak), num_blocks, t, seed), stratum)
         blocks = factor_blocks(factors, num_blocks, t, seed, stratum)
-        updated = dsgd_step(active, blocks, n_seen=seen, beta=beta, lam=lam, tau0=tau0, emit="all", missing=missing,
+        updated = dsgd_step(planned.where(F.col("_t") == t), blocks, n_seen=seen, beta=beta, lam=lam, tau0=tau0, emit="all", missing=missing,
                             num_blocks=num_blocks)
         if (t - first_iteration + 1) % checkpoint_every == 0 or t == iterations - 1:
             factors = save(t, updated) if save is not None else updated.checkpoint(eager=True)
         else:
             factors = updated
         history.append(factors)
-        seen += sizes[t]
+        seen += sizes.get(t, 0)
     return factors, history
 
 

@@ -19,6 +19,8 @@ document touches are updated, so a step costs ``O(C * distinct buckets)``, not `
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -29,6 +31,7 @@ from lexifact.functions.seeded import seeded_hash
 from lexifact.functions.text import bucket_of, tokenize
 from lexifact.functions.vectors import clamped_sigmoid
 from lexifact.operators.grouping import partition_per_group
+from lexifact.sources.workspace import ensure_checkpoint_dir
 
 # Default class codes in class-index order, and the order in which scores are printed.
 DEFAULT_CLASSES = ["ca", "de", "el", "es", "fr", "ga", "hu", "hr", "nl", "pl", "pt", "ru", "sl", "tr"]
@@ -37,21 +40,30 @@ DEFAULT_PRINT_ORDER = ["nl", "el", "ru", "sl", "pl", "ca", "fr", "tr", "hu", "de
 RATES = ("epoch", "inverse_epoch", "compounding")
 CLOCKS = ("per_class", "per_document")
 PENALTIES = ("per_example", "per_corpus")
+CLASS_COLUMNS = 100
 
 
 def _class_array(classes: list[str]) -> F.Column:
     return F.array(*[F.lit(c) for c in classes])
 
 
-def parse_labels(docs: DataFrame, classes: list[str], field: str = "label_field") -> DataFrame:
+def parse_labels(docs: DataFrame, classes: list[str], field: str = "label_field", on_unknown: str = "mark") -> DataFrame:
     """Add ``pieces`` (distinct non-empty comma pieces), ``y`` (multi-hot over ``classes``) and
     ``label_error`` (``'unknown_label'``, ``'no_label'`` or NULL).
 
     Pieces compare exactly: case and surrounding spaces count, so ``DE`` or `` fr`` are unknown.
+    ``on_unknown='fail'`` raises on the first unknown piece instead of marking its row.
     """
+    if on_unknown not in ("mark", "fail"):
+        raise ValueError("on_unknown must be 'mark' or 'fail'")
     known = _class_array(classes)
     pieces = F.array_distinct(F.filter(F.split(F.coalesce(F.col(field), F.lit("")), ","), lambda p: p != ""))
     out = docs.withColumn("pieces", pieces)
+    if on_unknown == "fail":
+        # A filter stays in the plan whatever columns are read.
+        unknown = F.filter("pieces", lambda p: ~F.array_contains(known, p))
+        error = F.raise_error(F.concat(F.lit("unknown label: "), F.array_join(unknown, ",")))
+        out = out.where(F.when(F.size(unknown) == 0, True).otherwise(error.cast("boolean")))
     return out.withColumn(
         "label_error",
         F.when(F.exists("pieces", lambda p: ~F.array_contains(known, p)), F.lit("unknown_label")).when(
@@ -139,13 +151,11 @@ _FIT_SCHEMA = T.StructType(
         T.StructField("last_step", T.LongType()),
         T.StructField("end_clock", T.LongType()),
         T.StructField("end_eta", T.DoubleType()),
-        T.StructField("end_mu", T.DoubleType()),
     ]
 )
 
 
-def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, id_col: str, eta0: float,
-                      penalty: str):
+def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, id_col: str, eta0: float):
     C = num_classes
 
     def fit(schedule: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
@@ -159,8 +169,6 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
             j, tf = np.unique(b, return_counts=True)
             feats[int(doc_id)] = (j, tf.astype(np.float64), np.asarray(y, dtype=np.float64))
         n_docs = len(feats)
-        # per_corpus: the penalty mu |w|^2 belongs to the whole objective, so each example pays 1/n of it
-        mu_step = mu / max(n_docs, 1) if penalty == "per_corpus" else mu
         # Bucket-major layout: the C weights of one bucket sit together, so a document's buckets
         # are gathered and written back as contiguous rows.
         w = np.zeros((num_buckets, C), dtype=np.float64)
@@ -182,7 +190,7 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
             j, tf, y = feats[int(doc_id)]
             if j.size == 0:
                 continue
-            decay = 1.0 - 2.0 * eta * mu_step
+            decay = 1.0 - 2.0 * eta * mu
             wj = w[j] * np.power(decay, (k[None, :] - last[j]).astype(np.float64))
             last[j] = k[None, :]
             z = np.clip(tf @ wj, -20.0, 20.0)
@@ -201,7 +209,6 @@ def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str,
                 "last_step": last[bj, ci],
                 "end_clock": np.full(ci.size, k_end, dtype=np.int64),
                 "end_eta": np.full(ci.size, float(eta), dtype=np.float64),
-                "end_mu": np.full(ci.size, float(mu_step), dtype=np.float64),
             }
         )
         if not np.all(np.isfinite(out["weight"].to_numpy())):
@@ -221,24 +228,21 @@ def lr_fit_shards(
     rate: str = "epoch",
     clock: str = "per_class",
     eta0: float | None = None,
-    penalty: str = "per_example",
     id_col: str = "doc_id",
     num_shards: int | None = None,
 ) -> DataFrame:
-    """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta, end_mu``.
+    """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta``.
 
     ``schedule`` comes from :func:`lr_schedule`; ``docs`` holds ``id, y, buckets`` once per
     document, and ``shard`` when the caller already knows it (otherwise it is looked up in the
     schedule). Both are grouped by shard and co-grouped, so a document's features travel once,
     not once per epoch. Weights are returned before their final decay (see :func:`lr_finalize`).
     ``eta0`` is needed for ``rate='compounding'``, whose rate is recomputed step by step.
-    ``penalty='per_example'`` decays by ``1 - 2 eta mu`` per tick; ``'per_corpus'`` treats
-    ``mu |w|^2`` as one term of the whole objective and decays by ``1 - 2 eta mu / n`` per tick,
-    ``n`` being the shard's document count. With ``num_shards`` both sides are partitioned so
+    With ``num_shards`` both sides are partitioned so
     that shards run in separate tasks (see :mod:`lexifact.operators.grouping`).
     """
-    if rate not in RATES or clock not in CLOCKS or penalty not in PENALTIES:
-        raise ValueError(f"rate in {RATES}, clock in {CLOCKS}, penalty in {PENALTIES}")
+    if rate not in RATES or clock not in CLOCKS:
+        raise ValueError(f"rate in {RATES}, clock in {CLOCKS}")
     if rate == "compounding" and eta0 is None:
         raise ValueError("rate='compounding' needs eta0")
     if "shard" in docs.columns:
@@ -253,7 +257,7 @@ def lr_fit_shards(
             .join(shards, F.col("_did") == F.col("_sid"))
             .select(F.col("_did").alias(id_col), "y", "buckets", F.col("_shard").alias("shard"))
         )
-    kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0), penalty)
+    kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0))
     steps = schedule.select(id_col, "shard", "step", "eta")
     if num_shards is not None:
         steps = partition_per_group(steps, "shard", num_shards)
@@ -266,22 +270,21 @@ def lr_fit_shards(
     )
 
 
-def lr_finalize(state: DataFrame, *, mu: float | None = None, num_shards_nonempty: int | None = None) -> DataFrame:
+def lr_finalize(state: DataFrame, *, mu: float, num_shards_nonempty: int) -> DataFrame:
     """Pay every weight's outstanding decay and average the shards: ``class_index, bucket, weight``.
 
     A bucket missing from a shard weighs 0 there, so the sum is divided by the number of shards
     that trained on at least one document (not by the number of shards holding the bucket).
-    The per-tick penalty each shard used travels with its rows (``end_mu``); ``mu`` overrides it.
+    A key has at most one row per shard; they are added in shard order, so every run rounds alike.
     """
-    step_mu = F.lit(float(mu)) if mu is not None else F.col("end_mu")
     paid = state.withColumn(
         "w",
         F.col("weight")
-        * F.pow(F.lit(1.0) - F.lit(2.0) * step_mu * F.col("end_eta"), (F.col("end_clock") - F.col("last_step")).cast("double")),
+        * F.pow(F.lit(1.0) - F.lit(2.0 * mu) * F.col("end_eta"), (F.col("end_clock") - F.col("last_step")).cast("double")),
     )
-    if num_shards_nonempty is None:
-        num_shards_nonempty = state.select("shard").distinct().count()
-    return paid.groupBy("class_index", "bucket").agg((F.sum("w") / F.lit(float(max(num_shards_nonempty, 1)))).alias("weight"))
+    by_shard = F.array_sort(F.collect_list(F.struct("shard", "w")))
+    total = F.aggregate(by_shard, F.lit(0.0), lambda acc, s: acc + s["w"])
+    return paid.groupBy("class_index", "bucket").agg((total / F.lit(float(max(num_shards_nonempty, 1)))).alias("weight"))
 
 
 def lr_train(
@@ -304,22 +307,31 @@ def lr_train(
     """Train from zero weights: ``label, bucket, weight`` for every non-zero weight.
 
     ``docs`` carries ``y`` (multi-hot over ``classes``) and the text. No intercept, no stopping
-    test. Several shards give an averaged model, not the single-pass one.
+    test. Several shards give an averaged model, not the single-pass one. ``penalty='per_example'``
+    decays weights by ``1 - 2 eta mu`` per tick; ``'per_corpus'`` treats ``mu |w|^2`` as one term of
+    the whole objective, of which each of the ``n`` training documents pays ``1/n``. The hashed
+    features are written once, so the text is read and tokenized a single time.
     """
+    if penalty not in PENALTIES:
+        raise ValueError(f"penalty must be one of {PENALTIES}")
     if 2.0 * eta0 * mu >= 1.0:
         raise ValueError("2 * eta0 * mu must be below 1, or the decay base is not positive")
     feats = with_buckets(docs.select(id_col, "y", text_col), num_buckets, text_col).select(
         id_col, "y", "buckets", shard_of(id_col, num_shards, seed).alias("shard")
     )
+    ensure_checkpoint_dir(docs.sparkSession)
+    feats = feats.checkpoint()
+    sizes = feats.groupBy("shard").count().agg(F.count(F.lit(1)).alias("shards"), F.sum("count").alias("docs")).first()
+    if penalty == "per_corpus":
+        mu = mu / max(sizes["docs"] or 0, 1)
     schedule = lr_schedule(
-        docs.select(id_col), eta0=eta0, epochs=epochs, num_shards=num_shards, seed=seed, rate=rate, order=order, id_col=id_col
+        feats.select(id_col), eta0=eta0, epochs=epochs, num_shards=num_shards, seed=seed, rate=rate, order=order, id_col=id_col
     )
     state = lr_fit_shards(
         schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, rate=rate, clock=clock, eta0=eta0,
-        penalty=penalty, id_col=id_col, num_shards=num_shards
+        id_col=id_col, num_shards=num_shards
     )
-    nonempty = docs.select(shard_of(id_col, num_shards, seed).alias("shard")).distinct().count()
-    model = lr_finalize(state, num_shards_nonempty=nonempty)
+    model = lr_finalize(state, mu=mu, num_shards_nonempty=sizes["shards"])
     labels = F.array(*[F.lit(c) for c in classes])
     return model.where(F.col("weight") != 0.0).select(
         F.element_at(labels, F.col("class_index") + 1).alias("label"), "bucket", "weight"
@@ -339,19 +351,25 @@ def predict(
     """Score every document against every class: ``id, label, p``.
 
     ``p = sigmoid(clamp(sum over token occurrences of weight(label, bucket)))``; an absent weight
-    is 0 and a document without tokens scores 0.5. The weight table is at most
-    ``classes x num_buckets`` rows whatever the corpus size, so it is broadcast when that bound is
-    under ``broadcast_limit`` rows (otherwise Spark joins by shuffle); each token meets
-    its bucket's weights in the scan task and a single aggregation, combined map-side, sums them.
-    Every (document, class) also contributes a zero row, which keeps empty documents.
+    is 0 and a document without tokens scores 0.5. A bucket's weights stand side by side in one
+    row, so a token occurrence stays one row and a document is shuffled as one row of partial sums.
+    That table has at most ``num_buckets`` rows whatever the corpus size; it is broadcast when
+    ``classes x num_buckets`` is within ``broadcast_limit`` (otherwise Spark joins by shuffle).
+    Long class lists are scored ``CLASS_COLUMNS`` at a time.
     """
-    w = weights.where(F.col("label").isin(classes)).select("label", "bucket", "weight")
-    if len(classes) * num_buckets <= broadcast_limit:
-        w = F.broadcast(w)
-    tokens = docs.select(id_col, F.explode(tokenize(text_col)).alias("tok")).select(
-        id_col, bucket_of("tok", num_buckets).alias("bucket")
-    )
-    hits = tokens.join(w, "bucket").select(id_col, "label", "weight")
-    zeros = docs.select(id_col, F.explode(_class_array(classes)).alias("label"), F.lit(0.0).alias("weight"))
-    z = hits.unionByName(zeros).groupBy(id_col, "label").agg(F.sum("weight").alias("z"))
-    return z.select(id_col, "label", clamped_sigmoid("z").alias("p"))
+    buckets = F.transform(tokenize(text_col), lambda t: bucket_of(t, num_buckets))
+    tokens = docs.select(id_col, F.explode_outer(buckets).alias("bucket"))
+    scored = []
+    for first in range(0, len(classes), CLASS_COLUMNS):
+        group = classes[first : first + CLASS_COLUMNS]
+        rows = weights.where(F.col("label").isin(group)).groupBy("bucket").agg(
+            *[F.sum(F.when(F.col("label") == c, F.col("weight"))).alias(f"w{i}") for i, c in enumerate(group)]
+        )
+        if len(classes) * num_buckets <= broadcast_limit:
+            rows = F.broadcast(rows)
+        sums = tokens.join(rows, "bucket", "left").groupBy(id_col).agg(
+            *[F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"w{i}") for i in range(len(group))]
+        )
+        pairs = F.array(*[F.struct(F.lit(c).alias("label"), F.col(f"w{i}").alias("z")) for i, c in enumerate(group)])
+        scored.append(sums.select(id_col, F.explode(pairs).alias("s")).select(id_col, "s.label", clamped_sigmoid("s.z").alias("p")))
+    return reduce(DataFrame.unionByName, scored)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexifact.functions.text import cat_labels, tokenize
+from lexifact.sources.workspace import ensure_checkpoint_dir
 
 ALL = "*"
 
@@ -127,9 +128,8 @@ def classify(model: DataFrame, docs: DataFrame, *, max_labels: int = 100_000) ->
     words the document shares with the model need a join; the rest is per-label arithmetic.
     Returns ``doc_id, label, score`` with ties to the smallest label in binary order.
     """
-    from pyspark import StorageLevel
-
-    model = model.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(model.sparkSession)
+    model = model.checkpoint()
     word_rows = model.where(F.col("word").isNotNull() & (F.col("word") != ALL) & (F.col("label") != ALL))
     doc_rows = model.where(F.col("word").isNull() & (F.col("label") != ALL)).select("label", F.col("n").alias("docs"))
     tot_rows = model.where(F.col("word") == ALL).select("label", F.col("n").alias("tokens"))
@@ -168,8 +168,11 @@ def classify(model: DataFrame, docs: DataFrame, *, max_labels: int = 100_000) ->
         .groupBy("doc_id", "word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    shared = doc_words.join(word_rows.select("label", "word", "n"), "word").select(
-        "doc_id", "label", (F.col("c") * F.log(F.col("n") + 1.0)).alias("part")
+    # One model row per word holds all its labels, so a word of a document is joined once.
+    gains = F.collect_list(F.struct("label", F.log(F.col("n") + 1.0).alias("gain")))
+    by_word = word_rows.groupBy("word").agg(gains.alias("gains"))
+    shared = doc_words.join(by_word, "word").select("doc_id", "c", F.explode("gains").alias("g")).select(
+        "doc_id", "g.label", (F.col("c") * F.col("g.gain")).alias("part")
     )
     scores = base.unionByName(shared).groupBy("doc_id", "label").agg(F.sum("part").alias("score"))
     best = scores.groupBy("doc_id").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("b"))

@@ -168,11 +168,9 @@ def train_languages(spark: SparkSession, data_dir: str, *, num_buckets: int, eta
 def lr_train(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """14 language regressions on 1,024 buckets: rate 0.01/epoch^2, mu 0.1, 2 epochs, 8 shards.
 
-    Each shard runs the lazy-decay update with one decay tick per document, the clock that goes
-    with the per-epoch rate.
+    Each shard runs the update of the single-pass trainer, with one decay tick per document and class.
     """
-    weights, _, _ = train_languages(spark, data_dir, num_buckets=1024, eta0=0.01, mu=0.1, epochs=2, num_shards=8, seed=seed,
-                                    clock="per_document")
+    weights, _, _ = train_languages(spark, data_dir, num_buckets=1024, eta0=0.01, mu=0.1, epochs=2, num_shards=8, seed=seed)
     return weights
 
 

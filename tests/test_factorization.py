@@ -81,3 +81,21 @@ def test_top_items_match_brute_force(spark):
         want = [i for _, i in cands[:4]]
         mine = [x["item_id"] for x in sorted((x for x in got if x["user_id"] == u), key=lambda x: x["rank"])]
         assert mine == want
+
+
+def test_clustered_ids_fall_into_even_ranges(spark):
+    ids = spark.range(1000).union(spark.createDataFrame([(10**15,)], "id long"))
+    sizes = [r["count"] for r in mf.id_ranges(ids, 10).groupBy("_r").count().collect()]
+    assert sum(sizes) == 1001 and max(sizes) <= 110
+    numbered = mf.dense_ids(ids, "id", ids_per_range=100).orderBy("id").collect()
+    assert [r["idx"] for r in numbered] == list(range(1001))
+
+
+def test_iterations_read_exactly_their_stratum(spark, sf001):
+    r = mf.with_counts(ratings.read_ratings(spark, sf001))
+    planned = mf.lay_out_iterations(r, 4, range(1, 3), 42)
+    for t in (1, 2):
+        want = mf.select_stratum(mf.assign_strata(r, 4, t, 42)).select("user_id", "item_id", "rating", "block")
+        got = planned.where(F.col("_t") == t).select(want.columns)
+        assert got.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lexifact.functions.text import bucket_of
 from lexifact.operators import logistic as lr
 from lexifact.plans import abstracts
 
@@ -106,3 +107,21 @@ def test_training_job_learns_at_scale(spark, data_root):
     ours = sum((r["p"] >= 0.5) == (r["y"] == 1) for r in j) / len(j)
     base = sum(majority[r["ci"]] == r["y"] for r in j) / len(j)
     assert ours > base + 0.02
+
+
+def test_unknown_label_stops_the_job_when_asked(spark):
+    docs = spark.createDataFrame([(1, "de"), (2, "xx")], "doc_id long, label_field string")
+    assert lr.parse_labels(docs, ["de"]).count() == 2
+    with pytest.raises(Exception, match="unknown label: xx"):
+        lr.parse_labels(docs, ["de"], on_unknown="fail").count()
+
+
+def test_long_class_lists_and_empty_texts_are_scored(spark):
+    classes = [f"c{i}" for i in range(lr.CLASS_COLUMNS + 3)]
+    bucket = spark.range(1).select(bucket_of(F.lit("a"), 10).alias("b")).first()["b"]
+    weights = spark.createDataFrame([(classes[-1], bucket, 0.5)], "label string, bucket int, weight double")
+    docs = spark.createDataFrame([(1, "a a"), (2, ""), (3, None)], "doc_id long, text string")
+    p = {(r["doc_id"], r["label"]): r["p"] for r in lr.predict(docs, weights, classes, 10).collect()}
+    assert len(p) == 3 * len(classes)
+    assert p.pop((1, classes[-1])) == pytest.approx(1 / (1 + math.exp(-1)))
+    assert set(p.values()) == {0.5}

@@ -1,5 +1,8 @@
 """Naive Bayes count tables on hand-made lines, and their laws on the corpus."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from lexifact.operators import naive_bayes as nb
@@ -86,3 +89,19 @@ def test_classify_picks_the_best_label(spark):
     model = nb.nb_train(nb.with_tokens_and_labels(train))
     got = {r["doc_id"]: r["label"] for r in nb.classify(model, nb.with_tokens_and_labels(test)).collect()}
     assert got == {10: "ACAT", 11: "BCAT", 12: "ACAT"}
+
+
+def test_classify_scores_match_the_smoothed_formula(spark):
+    train = spark.createDataFrame(
+        [(1, "ACAT", "a a b"), (2, "BCAT", "b c"), (3, "ACAT,BCAT", "c"), (4, "", "d")], "doc_id long, label_field string, text string")
+    docs = spark.createDataFrame([(7, ["a", "c", "c", "x"]), (8, ["b"]), (9, [])], "doc_id long, tokens array<string>")
+    got = {r["doc_id"]: (r["label"], r["score"]) for r in nb.classify(nb.nb_train(nb.with_tokens_and_labels(train)), docs).collect()}
+    words = {"ACAT": ["a", "a", "b", "c"], "BCAT": ["b", "c", "c"]}
+    vocabulary = len({w for ws in words.values() for w in ws})
+    for row in docs.collect():
+        scores = {
+            label: math.log((2 + 1) / (4 + 2)) + sum(math.log((ws.count(w) + 1) / (len(ws) + vocabulary)) for w in row["tokens"])
+            for label, ws in words.items()
+        }
+        best = min(scores, key=lambda k: (-round(scores[k], 9), k))
+        assert got[row["doc_id"]] == (best, pytest.approx(scores[best]))
