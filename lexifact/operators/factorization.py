@@ -22,6 +22,7 @@ descends ``sum (v - w_u . h_i)^2 + lam (|W|^2 + |H|^2)``. Factors live in one di
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -418,6 +419,18 @@ def rmse(ratings: DataFrame, factors: DataFrame) -> DataFrame:
     return squared_errors(ratings, factors).agg(F.sqrt(F.avg("sq")).alias("rmse"))
 
 
+def rmse_by_iteration(ratings: DataFrame, history: list[DataFrame]) -> DataFrame:
+    """``iteration, rmse`` for each factor table of ``history``, numbered from 0.
+
+    An id's vectors of all iterations travel in one row, so the ratings are joined once per side.
+    """
+    steps = reduce(DataFrame.unionByName, [f.select("side", "id", F.lit(t).alias("t"), "factors") for t, f in enumerate(history)])
+    vectors = steps.groupBy("side", "id").agg(F.map_from_entries(F.collect_list(F.struct("t", "factors"))).alias("factors"))
+    errors = F.array(*[F.pow(F.col("rating") - dot(F.col("_w")[t], F.col("_h")[t]), 2) for t in range(len(history))])
+    each = _with_vectors(ratings, vectors).select(F.posexplode(errors).alias("iteration", "sq"))
+    return each.groupBy("iteration").agg(F.sqrt(F.avg("sq")).alias("rmse"))
+
+
 def objective(ratings: DataFrame, factors: DataFrame, lam: float) -> DataFrame:
     """One row ``loss``: ``sum (v - w.h)^2 + lam (|W|^2 + |H|^2)``, as one union and one sum."""
     err = squared_errors(ratings, factors).select(F.col("sq").alias("x"))

@@ -43,9 +43,8 @@ def abstract_docs(spark: SparkSession, data_dir: str, split: str | None = None)
     return docs.drop("line"), quarantine
 
 
-def training_docs(spark: SparkSession, data_dir: str, classes: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Training documents with ``y``, and every rejected training line with its reason."""
-    docs, no_tab = abstract_docs(spark, data_dir, "train")
+def checked_labels(docs: DataFrame, no_tab: DataFrame, classes: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Documents with ``y``, and every rejected line with its reason."""
     parsed = lr.parse_labels(docs, classes)
     good = parsed.where(F.col("label_error").isNull()).select("doc_id", "y", "text")
     bad = parsed.where(F.col("label_error").isNotNull()).select(
@@ -54,6 +53,11 @@ def training_docs(spark: SparkSession, data_dir: str, classes: list[str]) -> tup
     return good, no_tab.select("line_id", "reason").unionByName(bad)
 
 
+def training_docs(spark: SparkSession, data_dir: str, classes: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Training documents with ``y``, and every rejected training line with its reason."""
+    return checked_labels(*abstract_docs(spark, data_dir, "train"), classes)
+
+
 def published_weights(spark: SparkSession, data_dir: str, model_id: str) -> tuple[DataFrame, int]:
     w = read_table(spark, data_dir, "published_weights").where(F.col("model_id") == model_id)
     n = w.select(F.max("num_buckets").alias("n")).first()["n"]
@@ -225,10 +229,11 @@ def lr_score_job(spark: SparkSession, data_dir: str, model_id: str = "lr-2026-11
     classes, order = language_classes(spark, data_dir)
     weights, n = published_weights(spark, data_dir, model_id)
     scores, quarantine = score_test_lines(spark, data_dir, weights, classes, n)
-    return _write_scores(spark, out, scores, quarantine, order)
+    return write_scores(spark, out, scores, quarantine, order)
 
 
-def _write_scores(spark, out, scores, quarantine, order):
+def write_scores(spark: SparkSession, out: str, scores: DataFrame, quarantine: DataFrame, order: list[str]) -> DataFrame:
+    """Write ``scores``, their prediction lines and the rejected lines; returns ``line_id, label, p``."""
     quarantine.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
     scores.write.mode("errorifexists").parquet(posixpath.join(out, "scores"))
     saved = spark.read.parquet(posixpath.join(out, "scores"))
@@ -267,4 +272,4 @@ def lr_train_score_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     weights = lr_train_job(spark, data_dir, out_dir=posixpath.join(out, "train"), num_shards=num_shards, seed=seed)
     classes, order = language_classes(spark, data_dir)
     scores, quarantine = score_test_lines(spark, data_dir, weights, classes, 10_000)
-    return _write_scores(spark, posixpath.join(out, "score"), scores, quarantine, order)
+    return write_scores(spark, posixpath.join(out, "score"), scores, quarantine, order)

@@ -107,17 +107,23 @@ def write_count_table_query(spark: SparkSession, data_dir: str, num_files: int =
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+def save_count_model(docs: DataFrame, quarantine: DataFrame, out: str, num_files: int) -> DataFrame:
+    """Train the count model on ``docs`` and write ``counts`` and ``quarantine`` under ``out``.
+
+    Returns ``key, n`` read back from the written files.
+    """
+    quarantine.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
+    write_count_table(nb.nb_train(nb.with_tokens_and_labels(docs)), posixpath.join(out, "counts"), num_files)
+    return read_key_counts(docs.sparkSession, posixpath.join(out, "counts"))
+
+
 def nb_train_job(spark: SparkSession, data_dir: str, num_files: int = 4, out_dir: str | None = None) -> DataFrame:
     """Train the count model from raw lines, write ``key<TAB>count`` files and the quarantine.
 
     Returns ``key, n`` read back from the written files.
     """
-    out = out_dir or new_job_dir(spark, "nb-train")
     docs, quarantine = newswire_docs(spark, data_dir)
-    quarantine.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
-    model = nb.nb_train(nb.with_tokens_and_labels(docs))
-    write_count_table(model, posixpath.join(out, "counts"), num_files)
-    return read_key_counts(spark, posixpath.join(out, "counts"))
+    return save_count_model(docs, quarantine, out_dir or new_job_dir(spark, "nb-train"), num_files)
 
 
 def read_key_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -130,9 +136,13 @@ def count_lines_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return parse_count_lines(read_table(spark, data_dir, "count_lines"))
 
 
-def read_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_id, file_name, label, word, n`` for every valid earlier count line."""
-    valid, _ = count_lines_table(spark, data_dir)
+def read_count_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``line_id, file_name, label, word, n`` for every valid earlier count line.
+
+    Rejected lines are written to ``quarantine`` under ``out_dir`` with their reason.
+    """
+    valid, bad = count_lines_table(spark, data_dir)
+    bad.write.mode("errorifexists").parquet(posixpath.join(out_dir or new_job_dir(spark, "count-lines"), "quarantine"))
     return valid.select("line_id", "file_name", "label", "word", "n")
 
 

@@ -13,7 +13,7 @@ from lexifact.operators import rating_events as ev
 from lexifact.sources.factors import densify_factors, latest_factor_rows, read_matrix_cells, write_factor_matrices
 from lexifact.sources.ratings import parse_rating_lines
 from lexifact.sources.tables import read_table
-from lexifact.sources.workspace import new_job_dir
+from lexifact.sources.workspace import ensure_checkpoint_dir, new_job_dir
 
 RUN_ID = "dsgd-run-0417"
 SAVED_RANK = 8
@@ -114,8 +114,13 @@ def saved_factors(spark: SparkSession, data_dir: str, run_id: str | None = RUN_I
     return usable, bad
 
 
-def read_factor_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable, _ = saved_factors(spark, data_dir, None)
+def read_factor_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The usable factor rows of every run's last iteration.
+
+    Rows without a full finite vector are written to ``quarantine`` under ``out_dir``.
+    """
+    usable, bad = saved_factors(spark, data_dir, None)
+    bad.write.mode("errorifexists").parquet(posixpath.join(out_dir or new_job_dir(spark, "factor-rows"), "quarantine"))
     return usable.select("run_id", "side", "id", "iteration", "factors")
 
 
@@ -164,31 +169,19 @@ def _saver(spark: SparkSession, folder: str):
 
 def dsgd_train(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """F = 4, B = 4, 4 iterations, beta 0.6, lambda 0.1 on the valid rating lines."""
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     r = training_ratings(read_ratings(spark, data_dir))
     factors, _ = mf.dsgd_train(r, rank=4, num_blocks=4, iterations=4, beta=0.6, lam=0.1, seed=seed, tiebreak="line_id")
     return factors
 
 
-def _rmse_history(ratings: DataFrame, start: DataFrame, history: list[DataFrame]) -> DataFrame:
-    out = None
-    for t, f in enumerate([start] + history):
-        row = mf.rmse(ratings, f).select(F.lit(t).cast("int").alias("iteration"), "rmse")
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
 def mf_training_rmse(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """``iteration, rmse`` for the starting factors (0) and after each of dsgd_train's iterations."""
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     r = training_ratings(read_ratings(spark, data_dir))
     start = mf.init_for_ratings(r, 4, seed).checkpoint(eager=True)
     _, hist = mf.dsgd_train(r, rank=4, num_blocks=4, iterations=4, beta=0.6, lam=0.1, seed=seed, start=start, tiebreak="line_id")
-    return _rmse_history(r, start, hist)
+    return mf.rmse_by_iteration(r, [start, *hist])
 
 
 def dsgd_step(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -222,20 +215,16 @@ def mf_merge_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mf.merge_factors(usable.select("side", "id", "factors"), dsgd_block_update(spark, data_dir))
 
 
-def dsgd_train_job(spark: SparkSession, data_dir: str, rank: int = 100, num_blocks: int = 10, iterations: int = 50,
-                   beta: float = 0.8, lam: float = 1.0, seed: int = 42, out_dir: str | None = None,
-                   checkpoint_every: int = 5) -> DataFrame:
-    """Factorize the valid rating lines and write W and transposed H as dense CSV.
+def factorize_and_export(ratings: DataFrame, quarantine: DataFrame, out: str, *, rank: int, num_blocks: int, iterations: int,
+                         beta: float, lam: float, seed: int, checkpoint_every: int) -> DataFrame:
+    """Factorize ``ratings[line_id, user_id, item_id, rating]`` and write W and transposed H as dense CSV.
 
     Writes ``quarantine``, a saved factor table every ``checkpoint_every`` iterations, and
-    ``W`` / ``H``. Returns
+    ``W`` / ``H`` under ``out``. Returns
     ``side, id, factors`` for every id from 1 to the largest id of each side (zeros if unrated).
     """
-    out = out_dir or new_job_dir(spark, "dsgd-train")
-    ratings, bad = rating_lines(spark, data_dir)
-    bad.select("line_id", "file_name", "line").write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
+    spark = ratings.sparkSession
+    quarantine.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
     ensure_checkpoint_dir(spark)
     r = training_ratings(ratings.select("line_id", "user_id", "item_id", "rating"))
     factors, _ = mf.dsgd_train(r, rank=rank, num_blocks=num_blocks, iterations=iterations, beta=beta, lam=lam,
@@ -247,6 +236,16 @@ def dsgd_train_job(spark: SparkSession, data_dir: str, rank: int = 100, num_bloc
     return w.select(F.lit("w").alias("side"), "id", "factors").unionByName(h.select(F.lit("h").alias("side"), "id", "factors"))
 
 
+def dsgd_train_job(spark: SparkSession, data_dir: str, rank: int = 100, num_blocks: int = 10, iterations: int = 50,
+                   beta: float = 0.8, lam: float = 1.0, seed: int = 42, out_dir: str | None = None,
+                   checkpoint_every: int = 5) -> DataFrame:
+    """Factorize the valid rating lines and export the matrices (see :func:`factorize_and_export`)."""
+    ratings, bad = rating_lines(spark, data_dir)
+    return factorize_and_export(ratings, bad.select("line_id", "file_name", "line"), out_dir or new_job_dir(spark, "dsgd-train"),
+                                rank=rank, num_blocks=num_blocks, iterations=iterations, beta=beta, lam=lam, seed=seed,
+                                checkpoint_every=checkpoint_every)
+
+
 def dsgd_resume_job(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, last_iteration: int = 19,
                     num_blocks: int = 10, beta: float = 0.8, lam: float = 1.0, seed: int = 42,
                     out_dir: str | None = None) -> DataFrame:
@@ -256,8 +255,6 @@ def dsgd_resume_job(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, la
     ``last_iteration`` run with step sizes continuing from the updates of iterations ``0..I``.
     Each iteration's factors are saved; returns the final ``side, id, factors``.
     """
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
     out = out_dir or new_job_dir(spark, "dsgd-resume")
     cp = read_table(spark, data_dir, "factor_checkpoint").where(F.col("run_id") == run_id)
     usable, bad = latest_factor_rows(cp, SAVED_RANK)
@@ -312,8 +309,6 @@ def mf_predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dsgd_train_current_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Factorize the current ratings of the event stream (F = 4, B = 4, 4 iterations)."""
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     r = training_ratings(current_ratings(spark, data_dir).select("user_id", "item_id", "rating"))
     factors, _ = mf.dsgd_train(r, rank=4, num_blocks=4, iterations=4, beta=0.6, lam=0.1, seed=seed)
@@ -330,8 +325,6 @@ def incremental_dsgd_refresh(spark: SparkSession, data_dir: str, passes: int = 1
     once. Penalty counts come from all current ratings. Ids first seen in the changes start fresh.
     Returns every saved or newly rated ``side, id, factors``.
     """
-    from lexifact.sources.workspace import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     usable, _ = saved_factors(spark, data_dir)
     since = usable.agg(F.max("saved_at").alias("t")).first()["t"]

@@ -7,7 +7,7 @@ Lines without a tab cannot be parsed and are routed to a quarantine frame (or, w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexifact.functions.text import first_tab_split
@@ -49,47 +49,34 @@ def newswire_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs, quarantine
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Add ``line_id``, the position of each line in file order (files in path order).
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, line`` of text files; ``line_id`` is the position of a line in file order, from 0.
 
-    ``raw`` carries ``_file`` (path), ``_block`` (start of the file split that read the line) and
-    ``_mono`` (increasing inside a split). Lines are numbered inside each split by a window
-    partitioned by split, so no task sees more than one split, and shifted by the number of
-    lines in earlier splits, taken from a small per-split count table.
+    Files count in path order. Row ids grow by one inside each file split, so a line's position is its
+    row id plus a shift per split, taken from a table of one row per split; the text itself does not move.
     """
-    from pyspark.sql import Window
-
-    per_split = Window.partitionBy("_file", "_block").orderBy("_mono")
-    numbered = raw.withColumn("_pos", F.row_number().over(per_split) - 1)
-    sizes = numbered.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per file split: small, so a single ordered window over it is cheap.
-    offsets = sizes.select(
-        "_file", "_block",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
-    return numbered.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
-        "line_id", F.col("_offset") + F.col("_pos")
-    ).drop("_offset", "_pos", "_mono", "_block", "_file")
+    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = splits.select("_file", "_block", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return raw.join(shifts, ["_file", "_block"]).select((F.col("_row") + F.col("_shift")).alias("line_id"), "line")
 
 
 def read_labeled_text(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
     """Read ``labels<TAB>body`` text files into ``doc_id, label_field, text``.
 
     ``doc_id`` increases in file order: files in path order, lines in their order inside each file
-    (see :func:`number_lines`); split starts and in-split order are stable across task retries.
+    (see :func:`numbered_lines`).
     ``on_malformed``: ``'drop'`` leaves lines without a tab out, ``'fail'`` raises on the first one.
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
-    raw = spark.read.text(path, wholetext=False).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    lines = number_lines(raw).select("line_id", F.col("value").alias("line"))
+    lines = numbered_lines(spark, path)
     if on_malformed == "fail":
         # A filter stays in the plan whatever columns are read, so even a count meets the bad line.
         has_tab, label_field, body = first_tab_split("line")

@@ -99,3 +99,40 @@ def test_iterations_read_exactly_their_stratum(spark, sf001):
         got = planned.where(F.col("_t") == t).select(want.columns)
         assert got.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_errors_of_all_iterations_match_one_by_one(spark):
+    r = spark.createDataFrame([(1, 1, 2.0), (1, 2, 1.0), (2, 1, 4.0)], "user_id long, item_id long, rating double")
+    schema = "side string, id long, factors array<double>"
+    history = [
+        spark.createDataFrame([("w", 1, [1.0 + t]), ("w", 2, [0.5]), ("h", 1, [2.0]), ("h", 2, [1.0 - t])][: 4 - t], schema) for t in range(2)
+    ]
+    got = {x["iteration"]: x["rmse"] for x in mf.rmse_by_iteration(r, history).collect()}
+    assert got == {t: pytest.approx(mf.rmse(r, f).first()["rmse"]) for t, f in enumerate(history)}
+
+
+def test_refresh_uses_every_changed_rating(spark, tmp_path):
+    """Rated pairs share no id, so an unused rating would leave its two vectors as they were saved."""
+    saved_at, n = "timestamp'2026-12-10 00:00:00Z'", 40
+    spark.range(1, n + 1).selectExpr(
+        "id AS event_id", "id AS user_id", "id AS item_id", "4.0D AS rating", "'upsert' AS op",
+        f"{saved_at} - interval 5 days AS event_time",
+        # Odd events reached the table only after the save, though users acted before it.
+        f"IF(id % 2 = 1, {saved_at} + interval 1 day, {saved_at} - interval 4 days) AS ingest_time", "'web' AS device",
+    ).write.parquet(str(tmp_path / "rating_events.parquet"))
+    spark.range(1, n + 1).selectExpr(
+        f"'{ratings.RUN_ID}' AS run_id", "3 AS iteration", "explode(array('w', 'h')) AS side", "id",
+        "array_repeat(0.1D, 8) AS factors", f"{saved_at} AS saved_at",
+    ).write.parquet(str(tmp_path / "factor_checkpoint.parquet"))
+    got = ratings.incremental_dsgd_refresh(spark, str(tmp_path)).collect()
+    moved = {(x["side"], x["id"]) for x in got if x["factors"] != [0.1] * ratings.SAVED_RANK}
+    assert len(got) == 2 * n
+    assert moved == {(side, i) for side in "wh" for i in range(1, n + 1, 2)}
+
+
+def test_rejected_factor_rows_are_kept(spark, odd, tmp_path):
+    usable = ratings.read_factor_checkpoint(spark, odd, out_dir=str(tmp_path)).count()
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    saved = spark.read.parquet(f"{odd}/factor_checkpoint.parquet")
+    last = saved.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
+    assert usable + bad.count() == saved.join(last, ["run_id", "iteration"]).count()
