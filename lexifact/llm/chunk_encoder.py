@@ -57,8 +57,8 @@ class ChunkEncoder(dict):
                 ids = self._marks_ids("\n") + np.array(self._encode_pretoken(word[1]), "<u4").tobytes()
             elif word:
                 ids = np.array(self._encode_pretoken("\x20" + chunk), "<u4").tobytes()
-            elif len(lines := _LONE_BREAK.split(chunk, maxsplit=1)) == 2:
-                return self[lines[0]] + self["\n" + lines[1]]
+            elif len(lines := _LONE_BREAK.split(chunk)) > 1:
+                return self[lines[0]] + b"".join([self["\n" + line] for line in lines[1:]])
             else:
                 ids = self._ids(chunk if starts_line else "\x20" + chunk)
         self[chunk] = ids
