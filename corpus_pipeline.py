@@ -25,16 +25,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SHARE)).select(docs.columns)
 
 
+def _with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with a unique ``_row``, written down so that every later read sees the same keys."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row of smallest doc_id of each of the ``groups`` (_row, group).
+
+    Rows without an id come last; among equal ids the smallest key decides.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = rows.select("_row", order.alias("place")).join(groups, "_row").groupBy("group").agg(F.min("place").alias("place"))
+    return rows.join(first.select("place._row"), "_row", "left_semi").drop("_row")
+
+
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep one document of each group of equal texts, whether or not ids repeat or are missing."""
+    rows = _with_row_keys(docs, "corpus-exact-rows")
+    groups = exact_dedup.duplicate_groups(rows, "_row").select("_row", F.col("keep_id").alias("group"))
+    return _first_of_each(rows, groups).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_dedup.near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep one document of each group of near duplicates, whether or not ids repeat or are missing."""
+    rows = _with_row_keys(docs, "corpus-near-rows")
+    groups = near_dedup.near_duplicate_groups(rows, "_row").select("_row", F.col("group_id").alias("group"))
+    return _first_of_each(rows, groups).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
