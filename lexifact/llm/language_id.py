@@ -120,8 +120,8 @@ def label_words(scores: np.ndarray, sizes: np.ndarray, penalty: float = SWITCH_P
     longest = int(sizes.max(initial=0))
     active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(longest), "right")
     n_languages = scores.shape[1]
-    every = np.arange(n_languages, dtype=np.uint8)
-    came_from = np.empty(scores.shape, np.uint8)
+    every = np.arange(n_languages, dtype=np.min_scalar_type(n_languages))
+    came_from = np.empty(scores.shape, every.dtype)
     total = np.zeros((len(sizes), n_languages))
     for t in range(longest):
         k = active[t]
@@ -131,7 +131,7 @@ def label_words(scores: np.ndarray, sizes: np.ndarray, penalty: float = SWITCH_P
         came_from[at] = np.where(total[:k] >= switched, every, best[:, None])
         total[:k] = np.maximum(total[:k], switched) + scores[at]
     state = total.argmax(axis=1)
-    labels = np.empty(len(scores), np.uint8)
+    labels = np.empty(len(scores), every.dtype)
     for t in range(longest - 1, -1, -1):
         k = active[t]
         at = firsts[:k] + t
