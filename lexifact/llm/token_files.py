@@ -3,7 +3,8 @@
 A 64-bit word holds a selector in its top four bits and as many ids as fit below it, from sixty of
 one bit to one of sixty bits. Ids that need more are escapes, kept beside the words with their
 positions. A word never spans two documents. Files are Parquet, so any store Spark reaches can hold
-them; each row is a block of whole documents with its offsets, and decodes without a loop over ids.
+them; each row is a block of whole documents with their numbers of ids and words and its escapes, and
+decodes without a loop over ids.
 """
 
 from __future__ import annotations
@@ -87,25 +88,42 @@ def decode_words(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def code_documents(ids: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
+    """The ids of several documents as (n_tokens, words, escapes), one row per document.
+
+    Escapes are pairs of 64-bit numbers, the position in the document and the id; null without any.
+    """
+    words, per_doc, at = encode_words(ids, sizes)
+    cuts = np.concatenate([[0], np.cumsum(per_doc)])
+    escapes: list[bytes | None] = [None] * len(sizes)
+    if len(at):
+        ends = np.cumsum(sizes)
+        doc = np.searchsorted(ends, at, "right")
+        pairs = np.stack([(at - (ends - sizes)[doc]).astype("<u8"), ids[at].astype("<u8")], axis=1)
+        for d in np.unique(doc):
+            escapes[d] = pairs[doc == d].tobytes()
+    return pa.StructArray.from_arrays(
+        [pa.array(sizes, pa.int64()), pa.array([words[a:b].astype("<u8").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+         pa.array(escapes, pa.binary())],
+        names=["n_tokens", "words", "escapes"],
+    )
+
+
 def coded_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2) -> DataFrame:
-    """Encode every whole text plus ``end_id`` into (id, n_tokens, words)."""
+    """Encode every whole text plus ``end_id`` into (id, n_tokens, words, escapes)."""
     held = docs.sparkSession.sparkContext.broadcast(definition)
 
-    @F.arrow_udf("struct<n_tokens: long, words: binary>")
+    @F.arrow_udf("struct<n_tokens: long, words: binary, escapes: binary>")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = tokenizers_encoder(held.value)
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
-            lengths: list[int] = []
-            coded: list[bytes] = []
+            coded: list[pa.StructArray] = []
             waiting: list[bytes] = []
 
             def flush() -> None:
                 sizes = np.array([len(x) // 4 for x in waiting], np.int64)
-                words, per_doc, _ = encode_words(np.frombuffer(b"".join(waiting), "<u4"), sizes)
-                cuts = np.concatenate([[0], np.cumsum(per_doc)])
-                coded.extend(words[a:b].astype("<u8").tobytes() for a, b in zip(cuts, cuts[1:]))
-                lengths.extend(sizes.tolist())
+                coded.append(code_documents(np.frombuffer(b"".join(waiting), "<u4"), sizes))
                 waiting.clear()
 
             size = 0
@@ -116,7 +134,7 @@ def coded_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", te
                     flush()
                     size = 0
             flush()
-            yield pa.StructArray.from_arrays([pa.array(lengths, pa.int64()), pa.array(coded, pa.binary())], names=["n_tokens", "words"])
+            yield pa.concat_arrays(coded)
 
     return docs.select(F.col(id_col).alias("doc_id"), code(F.col(text_col)).alias("_c")).select("doc_id", "_c.*")
 
@@ -124,15 +142,15 @@ def coded_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", te
 def write_token_files(coded: DataFrame, path: str) -> None:
     """Write coded documents to ``path`` in ascending id order, one file per id range. Ids are numbers.
 
-    A row is a block: its shard and the shard's tokens before it, and per document the id, the number
-    of ids and of words.
+    A row is a block: its shard and the shard's tokens before it, per document the id and the numbers of
+    ids and of words, then the words, and the escapes as pairs of position in the block and id.
     """
     id_type = coded.schema["doc_id"].dataType
     ids = coded.select("doc_id")
     schema = T.StructType([
         T.StructField("shard", T.LongType()), T.StructField("first_token", T.LongType()),
         T.StructField("doc_ids", T.ArrayType(id_type)), T.StructField("n_tokens", T.ArrayType(T.LongType())),
-        T.StructField("words", T.BinaryType()),
+        T.StructField("n_words", T.ArrayType(T.LongType())), T.StructField("words", T.BinaryType()), T.StructField("escapes", T.BinaryType()),
     ])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,25 +158,30 @@ def write_token_files(coded: DataFrame, path: str) -> None:
         ids: list = []
         sizes: list[int] = []
         words: list[bytes] = []
+        escapes: list[bytes] = []
         kind = None
 
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int64()), pa.array([first], pa.int64()), pa.array([ids], pa.list_(kind)),
-                 pa.array([sizes], pa.list_(pa.int64())), pa.array([b"".join(words)], pa.binary())],
-                names=["shard", "first_token", "doc_ids", "n_tokens", "words"],
+                 pa.array([sizes], pa.list_(pa.int64())),
+                 pa.array([[len(w) // 8 for w in words]], pa.list_(pa.int64())), pa.array([b"".join(words)], pa.binary()),
+                 pa.array([b"".join(escapes)], pa.binary())],
+                names=schema.names,
             )
 
         for batch in batches:
             kind = batch.column(0).type
-            for doc, size, coded_ids in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, size, coded_ids, pairs in zip(*(c.to_pylist() for c in batch.columns)):
+                if pairs:
+                    escapes.append((np.frombuffer(pairs, "<u8").reshape(-1, 2) + np.array([sum(sizes), 0], "<u8")).tobytes())
                 ids.append(doc)
                 sizes.append(size)
                 words.append(coded_ids)
                 if sum(sizes[-1:]) >= BLOCK_TOKENS or len(sizes) % 64 == 0 and sum(sizes) >= BLOCK_TOKENS:
                     yield block()
                     first += sum(sizes)
-                    ids, sizes, words = [], [], []
+                    ids, sizes, words, escapes = [], [], [], []
         if sizes:
             yield block()
 
@@ -166,14 +189,15 @@ def write_token_files(coded: DataFrame, path: str) -> None:
     files = max(1, ids.rdd.getNumPartitions())
     cuts = ids.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [1.0], 10 * files)).first()[0] or []
     range_ = F.size(F.filter(F.lit(sorted(set(cuts))).cast(T.ArrayType(id_type)), lambda cut: cut < F.col("doc_id")))
-    ordered = coded.select("doc_id", "n_tokens", "words").repartitionById(len(set(cuts)) + 1, F.greatest(range_, F.lit(0)))
+    ordered = coded.select("doc_id", "n_tokens", "words", "escapes").repartitionById(len(set(cuts)) + 1, F.greatest(range_, F.lit(0)))
     ordered.sortWithinPartitions("doc_id").mapInArrow(blocks, schema).write.option("compression", "none").parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Decode token files into (doc_id, start, n_tokens, ids), ids as little-endian 32-bit numbers.
+def read_token_files(spark: SparkSession, path: str, id_bits: int = 32) -> DataFrame:
+    """Decode token files into (doc_id, start, n_tokens, ids), ids as little-endian numbers of ``id_bits``.
 
-    ``start`` counts the ids of all documents before this one.
+    ``start`` counts the ids of all documents before this one. Ids that need more than 32 bits are read
+    with ``id_bits=64``; a narrower reading of them fails.
     """
     blocks = spark.read.parquet(path)
     id_type = blocks.schema["doc_ids"].dataType.elementType
@@ -189,9 +213,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                shard, first, docs, sizes, words = (batch.column(k)[i] for k in range(5))
+                shard, first, docs, sizes, words, escapes = (batch.column(k)[i] for k in range(6))
                 sizes = sizes.values.to_numpy()
-                ids = decode_words(np.frombuffer(words.as_py(), "<u8")).astype("<u4")
+                ids = decode_words(np.frombuffer(words.as_py(), "<u8"))
+                pairs = np.frombuffer(escapes.as_py(), "<u8").reshape(-1, 2)
+                ids[pairs[:, 0].astype(np.int64)] = pairs[:, 1]
+                if id_bits < 64 and len(ids) and int(ids.max()) >> id_bits:
+                    raise ValueError(f"an id needs more than {id_bits} bits")
+                ids = ids.astype(f"<u{id_bits // 8}")
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(sizes), shard.as_py())), docs.values, pa.array(first.as_py() + ends - sizes),
@@ -199,7 +228,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     names=["shard", "doc_id", "at", "n_tokens", "ids"],
                 )
 
-    columns = ["shard", "first_token", "doc_ids", "n_tokens", "words"]
+    columns = ["shard", "first_token", "doc_ids", "n_tokens", "words", "escapes"]
     return (
         blocks.select(columns).mapInArrow(decode, schema).join(F.broadcast(shards), "shard")
         .select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
