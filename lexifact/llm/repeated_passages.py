@@ -1,9 +1,8 @@
-"""Passages that repeat earlier text, removed by relative Lempel-Ziv parsing.
+"""Passages that repeat earlier text, found with an index of all runs of twenty words.
 
-The corpus is its own reference. It is cut into blocks, and every run of twenty words in a block is
-indexed by a hash; the index is split by hash, and each split tells which runs start earlier in some
-block. A document is then factored greedily: from each place the longest stretch whose runs all have
-an earlier source is one factor. Factors of twenty words and more are duplicate spans and are cut out.
+The corpus is cut into blocks, and every run of twenty words in a block is indexed by a hash; the index
+is split by hash, and each split tells which runs start earlier in some block. Repeated runs that touch
+or overlap are merged into spans, which are cut out; the parts of a span may come from different sources.
 
 A run is identified by the split it is in and 64 further bits, taken from two independent hashes.
 """
@@ -141,10 +140,10 @@ def _repeats(table: pa.Table) -> pa.Table:
     })
 
 
-def factors(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Greedy factors (document, first word, end), given where runs with an earlier source start.
+def merged_spans(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans (document, first word, end) to cut out, given where runs with an earlier source start.
 
-    A factor goes on as long as the next run has a source or begins within the words already covered.
+    A span goes on as long as the next run has a source or begins within the words already covered.
     """
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
@@ -155,11 +154,11 @@ def factors(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray,
     return doc[firsts], start[firsts], start[lasts] + size
 
 
-def _factored(size: int):
-    def factored(table: pa.Table) -> pa.Table:
+def _spans_by_document(size: int):
+    def merge(table: pa.Table) -> pa.Table:
         doc = np.concatenate([np.frombuffer(d, np.int64) for d in table["docs"].to_pylist()])
         start = np.concatenate([np.frombuffer(s, np.int32) for s in table["starts"].to_pylist()])
-        doc, first, end = factors(doc, start, size)
+        doc, first, end = merged_spans(doc, start, size)
         cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
         offsets = pa.array(np.append(cuts, len(doc)), pa.int32())
         return pa.table({
@@ -168,7 +167,7 @@ def _factored(size: int):
             "ends": pa.ListArray.from_arrays(offsets, pa.array(end, pa.int32())),
         })
 
-    return factored
+    return merge
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -201,7 +200,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     splits = max(16, 2 * rows.rdd.getNumPartitions())
     index = rows.select("id", "text").mapInArrow(_index(splits, min_words), _ENTRY)
     repeats = index.withColumn("splits", F.lit(splits)).groupBy("split").applyInArrow(_repeats, "bucket long, docs binary, starts binary")
-    of_doc = repeats.groupBy("bucket").applyInArrow(_factored(min_words), "id long, firsts array<int>, ends array<int>")
+    of_doc = repeats.groupBy("bucket").applyInArrow(_spans_by_document(min_words), "id long, firsts array<int>, ends array<int>")
     cut = F.arrow_udf(_cut, "struct<n_words: long, n_removed: long, kept: binary>")
     cut = rows.join(of_doc, "id", "left").select("given", cut("text", "firsts", "ends").alias("c"))
     return cut.select(F.col("given").alias(id_col), "c.*")
