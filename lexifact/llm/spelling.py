@@ -146,7 +146,7 @@ def _block_neighbours(backwards: bool, rows: pd.DataFrame) -> pd.DataFrame:
     standing = np.empty(len(plain), np.int64)
     standing[order] = np.arange(len(plain))
     asking = rows.loc[rows["asks"], "word"].to_numpy(object)
-    out = []
+    names, sizes, tops = [], [], []
     index = SuffixIntervals(list(texts)) if len(texts) else None
     for first in range(0, len(asking) if index else 0, _AT_ONCE):
         queries = asking[first : first + _AT_ONCE]
@@ -159,10 +159,13 @@ def _block_neighbours(backwards: bool, rows: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(best, query, standing[word])
         n_near = np.bincount(query, minlength=len(queries))
         has = np.nonzero(n_near)[0]
-        top = [order[i] for i in best[has]]
-        names = [q[::-1] for q in queries[has]] if backwards else list(queries[has])
-        out.append(pd.DataFrame({"word": names, "n_near": n_near[has], "near": [plain[i] for i in top], "near_n": counts[top]}))
-    return pd.concat(out) if out else pd.DataFrame({"word": [], "n_near": [], "near": [], "near_n": []})
+        names += [q[::-1] for q in queries[has]] if backwards else queries[has].tolist()
+        sizes += n_near[has].tolist()
+        tops += [order[i] for i in best[has]]
+    return pd.DataFrame({
+        "word": pd.Series(names, dtype=object), "n_near": np.array(sizes, np.int64),
+        "near": pd.Series([plain[i] for i in tops], dtype=object), "near_n": np.array([counts[i] for i in tops], np.int64),
+    })
 
 
 def neighbours(words: DataFrame, block: int = BLOCK) -> DataFrame:
