@@ -21,3 +21,8 @@ def clamped_sigmoid(z: str | Column) -> Column:
     z = F.col(z) if isinstance(z, str) else z
     zc = F.greatest(F.lit(-Z_CLAMP), F.least(F.lit(Z_CLAMP), F.coalesce(z, F.lit(0.0))))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-zc))
+
+
+def is_finite(x: Column) -> Column:
+    """True for a number that is neither NULL nor NaN nor infinite."""
+    return F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexifact.functions.seeded import seeded_hash, seeded_uniform
-from lexifact.functions.vectors import dot
+from lexifact.functions.vectors import dot, is_finite
 from lexifact.operators.grouping import partition_per_group
 from lexifact.sources.workspace import ensure_checkpoint_dir, new_job_dir
 
@@ -399,6 +400,85 @@ def dsgd_train(
     return factors, history
 
 
+class Setting(NamedTuple):
+    """Number of factors and penalty of one training run."""
+
+    rank: int
+    lam: float
+
+
+def dsgd_train_settings(
+    ratings: DataFrame, settings: list[Setting], *, num_blocks: int, iterations: int, beta: float, seed: int = 42, tau0: float = 100.0
+) -> DataFrame:
+    """Train several settings side by side on the same strata: ``setting, side, id, factors``.
+
+    ``ratings`` is as for :func:`dsgd_train`; ``setting`` is a place in ``settings``. Each iteration updates the
+    blocks of all settings in one step, every block by itself. Vectors have the largest rank; those of smaller
+    settings end in zeros, which an update leaves at zero. A penalty stands in the counts it is divided by.
+    """
+    if not settings or min(s.lam for s in settings) <= 0:
+        raise ValueError("at least one setting is needed, and every penalty must be above 0")
+    spark, count, width = ratings.sparkSession, len(settings), max(s.rank for s in settings)
+    ensure_checkpoint_dir(spark)
+    penalties = F.array(*[F.lit(float(s.lam)) for s in settings])
+    every = F.explode(F.array(*[F.lit(i) for i in range(count)])).alias("setting")
+
+    def marked(column: str) -> F.Column:
+        # Ids of one setting keep their order, and no two settings share one.
+        return (F.col(column) * count + F.col("setting")).alias(column)
+
+    starts = F.array(*[F.concat(F.slice("factors", 1, s.rank), F.array_repeat(F.lit(0.0), width - s.rank)) for s in settings])
+    first = init_for_ratings(ratings, width, seed)
+    factors = first.select("side", "id", F.posexplode(starts).alias("setting", "factors")).checkpoint()
+    planned = lay_out_iterations(ratings, num_blocks, range(iterations), seed)
+    sizes = {r["_t"]: r["count"] for r in planned.groupBy("_t").count().collect()}
+    seen = 0
+    for t in range(iterations):
+        block = (F.col("setting") * num_blocks + F.col("block")).alias("block")
+        active = planned.where(F.col("_t") == t).select("*", every).select(
+            block, marked("user_id"), marked("item_id"), "rating", "_o1", "_o2",
+            *[(F.col(n) / penalties[F.col("setting")]).alias(n) for n in ("n_user", "n_item")],
+        )
+        blocks = factor_blocks(factors, num_blocks, t, seed).select(block, "side", marked("id"), "factors")
+        updated = dsgd_step(active, blocks, n_seen=seen, beta=beta, lam=1.0, tau0=tau0, emit="all", num_blocks=num_blocks * count)
+        factors = updated.select(
+            F.pmod("id", F.lit(count)).cast("int").alias("setting"), "side", F.floor(F.col("id") / F.lit(count)).alias("id"), "factors"
+        ).checkpoint()
+        seen += sizes.get(t, 0)
+    return factors
+
+
+def fold_in_users(ratings: DataFrame, items: DataFrame, *, rank: int, lam: float) -> DataFrame:
+    """Vectors for users from their ratings and fixed item vectors: ``user_id, n_ratings, factors``.
+
+    ``factors`` minimises ``sum (v - w.h)^2 + lam |w|^2`` over a user's ratings of ``items`` (id, factors).
+    Ratings that are not finite and other items are ignored; users without any rating left have no row. The
+    products of item vectors are summed before the shuffle, so a heavy user costs one row per task. There are
+    ``rank (rank + 1) / 2`` such sums, which suits ranks of a few dozen.
+    """
+    if lam <= 0:
+        raise ValueError("lam must be above 0, or the vector of a user with few ratings is not unique")
+    vectors = items.select(F.col("id").alias("item_id"), F.col("factors").alias("_h"))
+    usable = ratings.where(is_finite(F.col("rating"))).select("user_id", "item_id", "rating").join(vectors, "item_id")
+    low = np.tril_indices(rank)
+    h = [F.col("_h")[i] for i in range(rank)]
+    sums = usable.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.array(*[F.sum(h[a] * h[b]) for a, b in zip(*(x.tolist() for x in low))]).alias("_products"),
+        F.array(*[F.sum(F.col("rating") * x) for x in h]).alias("_targets"),
+    )
+
+    @F.pandas_udf("array<double>")
+    def solved(products: pd.Series, targets: pd.Series) -> pd.Series:
+        left = np.zeros((len(products), rank, rank))
+        left[:, low[0], low[1]] = np.stack(products.to_numpy())
+        left[:, low[1], low[0]] = left[:, low[0], low[1]]
+        left[:, range(rank), range(rank)] += lam
+        return pd.Series(list(np.linalg.solve(left, np.stack(targets.to_numpy())[:, :, None])[:, :, 0]))
+
+    return sums.select("user_id", "n_ratings", solved("_products", "_targets").alias("factors"))
+
+
 # ---------------------------------------------------------------- loss
 
 
@@ -425,10 +505,18 @@ def rmse_by_iteration(ratings: DataFrame, history: list[DataFrame]) -> DataFrame
     An id's vectors of all iterations travel in one row, so the ratings are joined once per side.
     """
     steps = reduce(DataFrame.unionByName, [f.select("side", "id", F.lit(t).alias("t"), "factors") for t, f in enumerate(history)])
-    vectors = steps.groupBy("side", "id").agg(F.map_from_entries(F.collect_list(F.struct("t", "factors"))).alias("factors"))
-    errors = F.array(*[F.pow(F.col("rating") - dot(F.col("_w")[t], F.col("_h")[t]), 2) for t in range(len(history))])
-    each = _with_vectors(ratings, vectors).select(F.posexplode(errors).alias("iteration", "sq"))
-    return each.groupBy("iteration").agg(F.sqrt(F.avg("sq")).alias("rmse"))
+    return errors_of_models(ratings, steps, len(history)).select(F.col("model").alias("iteration"), "rmse")
+
+
+def errors_of_models(ratings: DataFrame, factors: DataFrame, models: int) -> DataFrame:
+    """``model, n_scored, rmse`` for each of the ``models`` in ``factors`` (t, side, id, factors), numbered from 0.
+
+    Ratings whose user or item has no vector are not scored.
+    """
+    vectors = _written(factors.groupBy("side", "id").agg(F.map_from_entries(F.collect_list(F.struct("t", "factors"))).alias("factors")))
+    errors = F.array(*[F.pow(F.col("rating") - dot(F.col("_w")[t], F.col("_h")[t]), 2) for t in range(models)])
+    each = _with_vectors(ratings, vectors).select(F.posexplode(errors).alias("model", "sq"))
+    return each.groupBy("model").agg(F.count("sq").alias("n_scored"), F.sqrt(F.avg("sq")).alias("rmse"))
 
 
 def objective(ratings: DataFrame, factors: DataFrame, lam: float) -> DataFrame:

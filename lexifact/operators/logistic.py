@@ -19,13 +19,15 @@ document touches are updated, so a step costs ``O(C * distinct buckets)``, not `
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexifact.functions.seeded import seeded_hash
 from lexifact.functions.text import bucket_of, tokenize
@@ -41,6 +43,8 @@ RATES = ("epoch", "inverse_epoch", "compounding")
 CLOCKS = ("per_class", "per_document")
 PENALTIES = ("per_example", "per_corpus")
 CLASS_COLUMNS = 100
+BROADCAST_WEIGHTS = 5_000_000
+"""Weights of a model (classes x buckets) up to which its table is broadcast."""
 
 
 def _class_array(classes: list[str]) -> F.Column:
@@ -92,6 +96,26 @@ def shard_of(id_col: str, num_shards: int, seed: int) -> F.Column:
     return (seeded_hash(seed, "shard", F.col(id_col)) % num_shards).cast("int")
 
 
+def _placed(
+    docs: DataFrame, *, epochs: int, num_shards: int, seed: int, order: str, id_col: str, order_col: str | None, shard_col: str | None
+) -> tuple[DataFrame, list[str]]:
+    """Every example with its ``shard``, and the columns that order a shard's examples.
+
+    Without ``order_col`` each document appears once per epoch; with it the rows are passes already laid out.
+    """
+    if epochs < 1 or num_shards < 1:
+        raise ValueError("epochs and num_shards must be at least 1")
+    placed = docs.withColumn("shard", F.col(shard_col) if shard_col else shard_of(id_col, num_shards, seed))
+    if order_col is not None:
+        return placed.withColumn("_place", F.col(order_col)), ["_place", id_col]
+    placed = placed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    if order == "shuffled":
+        return placed.withColumn("_place", seeded_hash(seed, "order", F.col("epoch"), F.col(id_col))), ["epoch", "_place", id_col]
+    if order == "id":
+        return placed, ["epoch", id_col]
+    raise ValueError("order must be 'shuffled' or 'id'")
+
+
 def lr_schedule(
     docs: DataFrame,
     *,
@@ -102,6 +126,9 @@ def lr_schedule(
     rate: str = "epoch",
     order: str = "shuffled",
     id_col: str = "doc_id",
+    order_col: str | None = None,
+    shard_col: str | None = None,
+    train_size: int | None = None,
 ) -> DataFrame:
     """Lay out the training examples: ``id, epoch, shard, step, eta``.
 
@@ -111,111 +138,109 @@ def lr_schedule(
     numbers a shard's rows from 1. ``eta`` is ``eta0 / epoch^2`` for ``rate='epoch'``,
     ``eta0 / epoch`` for ``'inverse_epoch'``; for
     ``'compounding'`` the rate is divided by ``(1 + floor(step / n))^2`` at every step, ``n`` being
-    the shard's document count. The window sorts one shard per task: a shard is the unit of
-    sequential work, so its size is set by ``num_shards``.
+    the shard's document count.
+
+    With ``order_col`` the caller has laid out the passes: ``docs`` holds every pass and is taken in that
+    order, ``epochs`` passes of equal length in each shard, or passes of ``train_size`` rows. ``shard_col``
+    names the shards to use, such as the file of a line. The window sorts one shard per task.
     """
-    if epochs < 1 or num_shards < 1:
-        raise ValueError("epochs and num_shards must be at least 1")
     if rate not in RATES:
         raise ValueError(f"rate must be one of {RATES}")
-    base = docs.select(id_col).withColumn("shard", shard_of(id_col, num_shards, seed))
-    rows = base.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    if order == "shuffled":
-        key = [F.col("epoch"), seeded_hash(seed, "order", F.col("epoch"), F.col(id_col)), F.col(id_col)]
-    elif order == "id":
-        key = [F.col("epoch"), F.col(id_col)]
-    else:
-        raise ValueError("order must be 'shuffled' or 'id'")
-    rows = rows.withColumn("step", F.row_number().over(Window.partitionBy("shard").orderBy(*key)).cast("long"))
+    rows, keys = _placed(docs, epochs=epochs, num_shards=num_shards, seed=seed, order=order, id_col=id_col, order_col=order_col, shard_col=shard_col)
+    rows = rows.withColumn("step", F.row_number().over(Window.partitionBy("shard").orderBy(*keys)).cast("long"))
+    n = F.lit(train_size) if train_size else F.count(F.lit(1)).over(Window.partitionBy("shard")) / F.lit(epochs)
+    rows = rows.withColumn("_n", n)
+    if order_col is not None:
+        rows = rows.withColumn("epoch", (F.floor((F.col("step") - 1) / F.col("_n")) + 1).cast("int"))
     if rate == "epoch":
         eta = F.lit(float(eta0)) / (F.col("epoch") * F.col("epoch")).cast("double")
     elif rate == "inverse_epoch":
         eta = F.lit(float(eta0)) / F.col("epoch").cast("double")
     else:
-        n = F.count(F.lit(1)).over(Window.partitionBy("shard")) / F.lit(epochs)
-        t = F.lit(1.0) + F.floor(F.col("step") / F.col("_n"))
-        logsum = F.sum(F.log(F.col("_t"))).over(
+        logsum = F.sum(F.log(F.lit(1.0) + F.floor(F.col("step") / F.col("_n")))).over(
             Window.partitionBy("shard").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
         )
-        rows = rows.withColumn("_n", n).withColumn("_t", t)
         eta = F.lit(float(eta0)) * F.exp(-2.0 * logsum)
     return rows.withColumn("eta", eta).select(id_col, "epoch", "shard", "step", "eta")
 
 
-_FIT_SCHEMA = T.StructType(
-    [
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("class_index", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("last_step", T.LongType()),
-        T.StructField("end_clock", T.LongType()),
-        T.StructField("end_eta", T.DoubleType()),
-    ]
-)
-
-
-def _fit_shard_kernel(num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, id_col: str, eta0: float):
-    C = num_classes
-
-    def fit(schedule: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-        if schedule.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in _FIT_SCHEMA.fields})
-        shard = int(schedule["shard"].iloc[0])
-        schedule = schedule.sort_values("step", kind="mergesort")
-        feats = {}
-        for doc_id, y, buckets in zip(docs[id_col].to_numpy(), docs["y"], docs["buckets"]):
-            b = np.asarray(buckets if buckets is not None else [], dtype=np.int64)
-            j, tf = np.unique(b, return_counts=True)
-            feats[int(doc_id)] = (j, tf.astype(np.float64), np.asarray(y, dtype=np.float64))
-        n_docs = len(feats)
-        # Bucket-major layout: the C weights of one bucket sit together, so a document's buckets
+_STATE = "class_index int, bucket int, weight double, last_step long, end_clock long, end_eta double"
+
+
+class _ShardTrainer:
+    """Sequential SGD of one shard. It holds the weights and nothing of the examples."""
+
+    def __init__(self, num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, eta0: float, pass_size: float):
+        # Bucket-major layout: the weights of one bucket sit together, so a document's buckets
         # are gathered and written back as contiguous rows.
-        w = np.zeros((num_buckets, C), dtype=np.float64)
-        last = np.zeros((num_buckets, C), dtype=np.int64)
-        touched = np.zeros(num_buckets, dtype=bool)
-        offsets = np.arange(1, C + 1, dtype=np.int64)
-        same_tick = np.zeros(C, dtype=np.int64)
-        eta = float(eta0)
-        k_end = 0
-        for doc_id, i, row_eta in zip(schedule[id_col].to_numpy(), schedule["step"].to_numpy(), schedule["eta"].to_numpy()):
-            i = int(i)
-            if rate == "compounding":
-                t = 1 + i // n_docs
-                eta = eta / (t * t)
-            else:
-                eta = float(row_eta)
-            k = C * (i - 1) + offsets if clock == "per_class" else same_tick + i
-            k_end = int(k[-1])
-            j, tf, y = feats[int(doc_id)]
-            if j.size == 0:
-                continue
-            decay = 1.0 - 2.0 * eta * mu
-            wj = w[j] * np.power(decay, (k[None, :] - last[j]).astype(np.float64))
-            last[j] = k[None, :]
-            z = np.clip(tf @ wj, -20.0, 20.0)
-            p = 1.0 / (1.0 + np.exp(-z))
-            wj += (eta * (y - p))[None, :] * tf[:, None]
-            w[j] = wj
-            touched[j] = True
-        bj = np.repeat(np.nonzero(touched)[0], C)
-        ci = np.tile(np.arange(C), bj.size // C)
-        out = pd.DataFrame(
-            {
-                "shard": np.full(ci.size, shard, dtype=np.int32),
-                "class_index": ci.astype(np.int32),
-                "bucket": bj.astype(np.int32),
-                "weight": w[bj, ci],
-                "last_step": last[bj, ci],
-                "end_clock": np.full(ci.size, k_end, dtype=np.int64),
-                "end_eta": np.full(ci.size, float(eta), dtype=np.float64),
-            }
-        )
-        if not np.all(np.isfinite(out["weight"].to_numpy())):
+        self._weights = np.zeros((num_buckets, num_classes))
+        self._last = np.zeros((num_buckets, num_classes), np.int64)
+        self._touched = np.zeros(num_buckets, bool)
+        self._ticks = num_classes if clock == "per_class" else 1
+        self._offsets = np.arange(1, num_classes + 1) if clock == "per_class" else np.ones(num_classes, np.int64)
+        self._mu, self._rate, self._eta0, self._eta, self._n, self._step = mu, rate, eta0, eta0, pass_size, 0
+
+    def learn(self, y: np.ndarray, buckets: np.ndarray) -> None:
+        self._step += 1
+        if self._rate == "compounding":
+            self._eta /= (1 + self._step // self._n) ** 2
+        else:
+            epoch = 1 + (self._step - 1) // self._n
+            self._eta = self._eta0 / (epoch * epoch if self._rate == "epoch" else epoch)
+        if not buckets.size:
+            return
+        j, tf = np.unique(buckets, return_counts=True)
+        clock = self._ticks * (self._step - 1) + self._offsets
+        w = self._weights[j] * np.power(1.0 - 2.0 * self._eta * self._mu, (clock - self._last[j]).astype(np.float64))
+        tf = tf.astype(np.float64)
+        p = 1.0 / (1.0 + np.exp(-np.clip(tf @ w, -20.0, 20.0)))
+        self._weights[j] = w + (self._eta * (y - p)) * tf[:, None]
+        self._last[j] = clock
+        self._touched[j] = True
+
+    def state(self, shard: object, schema: pa.Schema) -> pa.RecordBatch:
+        buckets = np.nonzero(self._touched)[0]
+        classes = self._weights.shape[1]
+        weights = self._weights[buckets].ravel()
+        if not np.all(np.isfinite(weights)):
             raise ValueError(f"non-finite weight in shard {shard}")
-        return out
+        rows = weights.size
+        columns = [
+            [shard] * rows, np.tile(np.arange(classes), buckets.size), np.repeat(buckets, classes), weights, self._last[buckets].ravel(),
+            np.full(rows, self._ticks * self._step), np.full(rows, float(self._eta)),
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _fit_in_order(
+    examples: DataFrame, keys: list[str], *, num_classes: int, num_buckets: int, mu: float, rate: str, clock: str, eta0: float, num_shards: int
+) -> DataFrame:
+    """Feed each shard's ``examples`` (shard, pass_size, y, buckets) to its trainer in the order of ``keys``.
+
+    Spark sorts the rows, spilling to disk where needed, and a task reads them batch by batch, so the
+    memory it needs does not grow with the shard.
+    """
+    out = T.StructType([examples.schema["shard"], *T.StructType.fromDDL(_STATE)])
+
+    def lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        return column.offsets.to_numpy(), column.values.to_numpy()
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(out)
+        current, trainer = None, None
+        for batch in batches:
+            (y_at, y), (b_at, b) = lists(batch.column("y")), lists(batch.column("buckets"))
+            for i, (shard, n) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("pass_size").to_pylist())):
+                if trainer is None or shard != current:
+                    if trainer is not None:
+                        yield trainer.state(current, schema)
+                    current, trainer = shard, _ShardTrainer(num_classes, num_buckets, mu, rate, clock, eta0, n)
+                trainer.learn(y[y_at[i] : y_at[i + 1]], b[b_at[i] : b_at[i + 1]])
+        if trainer is not None:
+            yield trainer.state(current, schema)
 
-    return fit
+    rows = partition_per_group(examples.select("shard", "pass_size", "y", "buckets", *keys), "shard", num_shards)
+    return rows.sortWithinPartitions("shard", *keys).select("shard", "pass_size", "y", "buckets").mapInArrow(fit, out)
 
 
 def lr_fit_shards(
@@ -225,49 +250,25 @@ def lr_fit_shards(
     num_classes: int,
     num_buckets: int,
     mu: float,
+    eta0: float,
     rate: str = "epoch",
     clock: str = "per_class",
-    eta0: float | None = None,
     id_col: str = "doc_id",
-    num_shards: int | None = None,
+    num_shards: int = 1,
 ) -> DataFrame:
     """Run SGD inside every shard: ``shard, class_index, bucket, weight, last_step, end_clock, end_eta``.
 
-    ``schedule`` comes from :func:`lr_schedule`; ``docs`` holds ``id, y, buckets`` once per
-    document, and ``shard`` when the caller already knows it (otherwise it is looked up in the
-    schedule). Both are grouped by shard and co-grouped, so a document's features travel once,
-    not once per epoch. Weights are returned before their final decay (see :func:`lr_finalize`).
-    ``eta0`` is needed for ``rate='compounding'``, whose rate is recomputed step by step.
-    With ``num_shards`` both sides are partitioned so
-    that shards run in separate tasks (see :mod:`lexifact.operators.grouping`).
+    ``schedule`` comes from :func:`lr_schedule` with the same ``eta0`` and ``rate``; ``docs`` holds
+    ``id, y, buckets`` once per document. Weights are returned before their final decay (see
+    :func:`lr_finalize`). ``num_shards`` sets the number of tasks (see :mod:`lexifact.operators.grouping`).
     """
     if rate not in RATES or clock not in CLOCKS:
         raise ValueError(f"rate in {RATES}, clock in {CLOCKS}")
-    if rate == "compounding" and eta0 is None:
-        raise ValueError("rate='compounding' needs eta0")
-    if "shard" in docs.columns:
-        # Fresh column identities: both sides of the co-group may derive from one table.
-        docs_by_shard = docs.select(
-            F.col(id_col).alias("_did"), F.col("y").alias("_y"), F.col("buckets").alias("_b"), F.col("shard").alias("_s")
-        ).select(F.col("_did").alias(id_col), F.col("_y").alias("y"), F.col("_b").alias("buckets"), F.col("_s").alias("shard"))
-    else:
-        shards = schedule.where(F.col("epoch") == 1).select(F.col(id_col).alias("_sid"), F.col("shard").alias("_shard"))
-        docs_by_shard = (
-            docs.select(F.col(id_col).alias("_did"), "y", "buckets")
-            .join(shards, F.col("_did") == F.col("_sid"))
-            .select(F.col("_did").alias(id_col), "y", "buckets", F.col("_shard").alias("shard"))
-        )
-    kernel = _fit_shard_kernel(num_classes, num_buckets, float(mu), rate, clock, id_col, float(eta0 or 0.0))
-    steps = schedule.select(id_col, "shard", "step", "eta")
-    if num_shards is not None:
-        steps = partition_per_group(steps, "shard", num_shards)
-        docs_by_shard = partition_per_group(docs_by_shard, "shard", num_shards)
-    return (
-        steps
-        .groupBy("shard")
-        .cogroup(docs_by_shard.groupBy("shard"))
-        .applyInPandas(kernel, _FIT_SCHEMA)
-    )
+    sizes = schedule.where(F.col("epoch") == 1).groupBy("shard").agg(F.count(F.lit(1)).alias("pass_size"))
+    features = docs.select(F.col(id_col).alias("_doc"), "y", "buckets")
+    examples = schedule.join(features, F.col(id_col) == F.col("_doc")).join(sizes, "shard")
+    return _fit_in_order(examples, ["step"], num_classes=num_classes, num_buckets=num_buckets, mu=float(mu), rate=rate, clock=clock,
+                         eta0=float(eta0), num_shards=num_shards)
 
 
 def lr_finalize(state: DataFrame, *, mu: float, num_shards_nonempty: int) -> DataFrame:
@@ -303,6 +304,9 @@ def lr_train(
     penalty: str = "per_example",
     id_col: str = "doc_id",
     text_col: str = "text",
+    order_col: str | None = None,
+    shard_col: str | None = None,
+    train_size: int | None = None,
 ) -> DataFrame:
     """Train from zero weights: ``label, bucket, weight`` for every non-zero weight.
 
@@ -311,27 +315,34 @@ def lr_train(
     decays weights by ``1 - 2 eta mu`` per tick; ``'per_corpus'`` treats ``mu |w|^2`` as one term of
     the whole objective, of which each of the ``n`` training documents pays ``1/n``. The hashed
     features are written once, so the text is read and tokenized a single time.
+
+    ``order_col``, ``shard_col`` and ``train_size`` train on passes laid out by the caller, as in
+    :func:`lr_schedule`: each shard's rows are then taken in that order, ``epochs`` passes in all.
     """
-    if penalty not in PENALTIES:
-        raise ValueError(f"penalty must be one of {PENALTIES}")
+    if penalty not in PENALTIES or rate not in RATES or clock not in CLOCKS:
+        raise ValueError(f"penalty in {PENALTIES}, rate in {RATES}, clock in {CLOCKS}")
     if 2.0 * eta0 * mu >= 1.0:
         raise ValueError("2 * eta0 * mu must be below 1, or the decay base is not positive")
-    feats = with_buckets(docs.select(id_col, "y", text_col), num_buckets, text_col).select(
-        id_col, "y", "buckets", shard_of(id_col, num_shards, seed).alias("shard")
+    given = [c for c in dict.fromkeys((order_col, shard_col)) if c]
+    feats = with_buckets(docs.select(list(dict.fromkeys([id_col, "y", text_col, *given]))), num_buckets, text_col).select(
+        list(dict.fromkeys([id_col, "y", "buckets", *given]))
     )
     ensure_checkpoint_dir(docs.sparkSession)
     feats = feats.checkpoint()
-    sizes = feats.groupBy("shard").count().agg(F.count(F.lit(1)).alias("shards"), F.sum("count").alias("docs")).first()
+    examples, keys = _placed(feats, epochs=epochs, num_shards=num_shards, seed=seed, order=order, id_col=id_col, order_col=order_col, shard_col=shard_col)
+    laid_out = F.lit(epochs if order_col else 1)
+    shard = F.col(shard_col) if shard_col else shard_of(id_col, num_shards, seed)
+    sizes = feats.groupBy(shard.alias("shard")).agg((F.count(F.lit(1)) / laid_out).alias("pass_size"))
+    total = sizes.agg(F.count(F.lit(1)).alias("shards"), F.sum("pass_size").alias("docs")).first()
     if penalty == "per_corpus":
-        mu = mu / max(sizes["docs"] or 0, 1)
-    schedule = lr_schedule(
-        feats.select(id_col), eta0=eta0, epochs=epochs, num_shards=num_shards, seed=seed, rate=rate, order=order, id_col=id_col
-    )
-    state = lr_fit_shards(
-        schedule, feats, num_classes=len(classes), num_buckets=num_buckets, mu=mu, rate=rate, clock=clock, eta0=eta0,
-        id_col=id_col, num_shards=num_shards
+        mu = mu / max(total["docs"] or 0, 1)
+    if train_size:
+        sizes = sizes.withColumn("pass_size", F.lit(float(train_size)))
+    state = _fit_in_order(
+        examples.join(sizes, "shard"), keys, num_classes=len(classes), num_buckets=num_buckets, mu=float(mu), rate=rate, clock=clock,
+        eta0=float(eta0), num_shards=total["shards"] if shard_col else num_shards,
     )
-    model = lr_finalize(state, mu=mu, num_shards_nonempty=sizes["shards"])
+    model = lr_finalize(state, mu=mu, num_shards_nonempty=total["shards"])
     labels = F.array(*[F.lit(c) for c in classes])
     return model.where(F.col("weight") != 0.0).select(
         F.element_at(labels, F.col("class_index") + 1).alias("label"), "bucket", "weight"
@@ -346,7 +357,7 @@ def predict(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    broadcast_limit: int = 5_000_000,
+    broadcast_limit: int = BROADCAST_WEIGHTS,
 ) -> DataFrame:
     """Score every document against every class: ``id, label, p``.
 
@@ -373,3 +384,31 @@ def predict(
         pairs = F.array(*[F.struct(F.lit(c).alias("label"), F.col(f"w{i}").alias("z")) for i, c in enumerate(group)])
         scored.append(sums.select(id_col, F.explode(pairs).alias("s")).select(id_col, "s.label", clamped_sigmoid("s.z").alias("p")))
     return reduce(DataFrame.unionByName, scored)
+
+
+def predict_models(
+    docs: DataFrame, models: dict[str, tuple[DataFrame, int]], classes: list[str], *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Score documents under several models in one pass over their tokens: ``id, label`` and a column ``p`` per model.
+
+    ``models`` maps a name to its weights and number of buckets. Each token occurrence meets its bucket's
+    weights of every model in the scan's tasks, and one row of partial sums per document is shuffled. The weight tables
+    have at most ``num_buckets`` rows each, whatever the corpus size.
+    """
+    sizes = list(dict.fromkeys(n for _, n in models.values()))
+    buckets = F.transform(tokenize(text_col), lambda t: F.struct(*[bucket_of(t, n).alias(f"b{n}") for n in sizes]))
+    rows = docs.select(id_col, F.explode_outer(buckets).alias("b")).select(id_col, "b.*")
+    names = []
+    for m, (weights, n) in enumerate(models.values()):
+        columns = [f"w{m}_{c}" for c in range(len(classes))]
+        wide = weights.groupBy(F.col("bucket").alias(f"b{n}")).agg(
+            *[F.sum(F.when(F.col("label") == label, F.col("weight"))).alias(w) for label, w in zip(classes, columns)]
+        )
+        rows = rows.join(F.broadcast(wide) if len(classes) * n <= BROADCAST_WEIGHTS else wide, f"b{n}", "left")
+        names += columns
+    sums = rows.groupBy(id_col).agg(*[F.sum(w).alias(w) for w in names])
+    scores = [
+        F.struct(F.lit(label).alias("label"), *[clamped_sigmoid(f"w{m}_{c}").alias(name) for m, name in enumerate(models)])
+        for c, label in enumerate(classes)
+    ]
+    return sums.select(id_col, F.explode(F.array(*scores)).alias("s")).select(id_col, "s.*")

@@ -170,10 +170,29 @@ def classify(model: DataFrame, docs: DataFrame, *, max_labels: int = 100_000) ->
     )
     # One model row per word holds all its labels, so a word of a document is joined once.
     gains = F.collect_list(F.struct("label", F.log(F.col("n") + 1.0).alias("gain")))
-    by_word = word_rows.groupBy("word").agg(gains.alias("gains"))
+    # Written down first: a common word's documents can then be spread over tasks.
+    by_word = word_rows.groupBy("word").agg(gains.alias("gains")).checkpoint()
     shared = doc_words.join(by_word, "word").select("doc_id", "c", F.explode("gains").alias("g")).select(
         "doc_id", "g.label", (F.col("c") * F.col("g.gain")).alias("part")
     )
     scores = base.unionByName(shared).groupBy("doc_id", "label").agg(F.sum("part").alias("score"))
     best = scores.groupBy("doc_id").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("b"))
     return best.select("doc_id", F.col("b.label").alias("label"), (-F.col("b.neg")).alias("score"))
+
+
+def classification_counts(judged: DataFrame, known_labels: DataFrame) -> DataFrame:
+    """Per label: how many documents carry it, are predicted as it, and both.
+
+    ``judged`` holds ``labels`` (the true ones, without repeats) and ``predicted`` of every document;
+    ``known_labels`` (label) adds labels that no document has. Returns ``label, n, n_true, n_predicted, n_correct,
+    accuracy``, where ``accuracy`` is the share of all documents on which truth and prediction agree.
+    """
+    n = judged.count()
+    involved = F.array_distinct(F.concat("labels", F.filter(F.array("predicted"), lambda p: p.isNotNull())))
+    each = judged.select("labels", "predicted", F.explode(involved).alias("label"))
+    carries, predicted = F.array_contains("labels", F.col("label")), F.coalesce(F.col("predicted") == F.col("label"), F.lit(False))
+    found = each.select("label", *[c.cast("long").alias(a) for a, c in (("t", carries), ("p", predicted), ("c", carries & predicted))])
+    rest = known_labels.select("label", *[F.lit(0).cast("long").alias(a) for a in "tpc"])
+    sums = found.unionByName(rest).groupBy("label").agg(F.sum("t").alias("n_true"), F.sum("p").alias("n_predicted"), F.sum("c").alias("n_correct"))
+    agree = F.lit(n) - F.col("n_true") - F.col("n_predicted") + 2 * F.col("n_correct")
+    return sums.select("label", F.lit(n).cast("long").alias("n"), "n_true", "n_predicted", "n_correct", (agree / F.lit(n or None)).cast("double").alias("accuracy"))

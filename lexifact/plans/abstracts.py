@@ -273,3 +273,23 @@ def lr_train_score_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     classes, order = language_classes(spark, data_dir)
     scores, quarantine = score_test_lines(spark, data_dir, weights, classes, 10_000)
     return write_scores(spark, posixpath.join(out, "score"), scores, quarantine, order)
+
+
+def lr_train_job_accuracy(spark: SparkSession, data_dir: str, published: tuple[str, ...] = ("lr-2026-11", "lr-2026-12"), out_dir: str | None = None) -> DataFrame:
+    """Held-out accuracy per class of a newly trained model (saved under ``out_dir``) beside published ones.
+
+    ``majority`` is the accuracy of always answering with the class's more frequent training value. A probability of
+    one half or more counts as yes. Accuracies are NULL where no test line has readable labels.
+    """
+    classes, _ = language_classes(spark, data_dir)
+    models = {"trained": (lr_train_job(spark, data_dir, out_dir=out_dir), 10_000)}
+    models |= {m.replace("-", "_"): published_weights(spark, data_dir, m) for m in published}
+    test, _ = checked_labels(*abstract_docs(spark, data_dir, "test"), classes)
+    shares = training_docs(spark, data_dir, classes)[0].agg(*[F.avg(F.col("y")[c]).alias(f"c{c}") for c in range(len(classes))]).first()
+    usual = F.array(*[F.lit(int((share or 0) > 0.5)) for share in shares])
+    place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")).cast("int")
+    judged = lr.predict_models(test, models, classes).join(test.select("doc_id", "y"), "doc_id").withColumn("true", F.element_at("y", place))
+    right = {"majority": F.element_at(usual, place) == F.col("true")} | {m: (F.col(m) >= 0.5).cast("int") == F.col("true") for m in models}
+    found = judged.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *[F.avg(r.cast("double")).alias(m) for m, r in right.items()])
+    codes = read_table(spark, data_dir, "language_codes").select(F.col("code").alias("label"))
+    return codes.join(found, "label", "left").select("label", F.coalesce("n", F.lit(0)).alias("n"), *right)

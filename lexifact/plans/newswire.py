@@ -15,7 +15,7 @@ from lexifact.operators import naive_bayes as nb
 from lexifact.sources.count_table import count_lines, parse_count_lines, write_count_table, write_key_counts
 from lexifact.sources.labeled_text import newswire_documents
 from lexifact.sources.tables import read_table
-from lexifact.sources.workspace import new_job_dir
+from lexifact.sources.workspace import ensure_checkpoint_dir, new_job_dir
 
 DECEMBER = "2026-12-01 00:00:00Z"
 
@@ -100,6 +100,17 @@ def nb_classify(spark: SparkSession, data_dir: str, cutoff: str = DECEMBER) -> D
     return nb.classify(model, newswire_features(spark, data_dir, F.col("loaded_at") >= when))
 
 
+def nb_classify_eval(spark: SparkSession, data_dir: str, cutoff: str = DECEMBER) -> DataFrame:
+    """Accuracy per category of :func:`nb_classify` on the lines loaded from ``cutoff`` on."""
+    when = F.to_timestamp(F.lit(cutoff))
+    ensure_checkpoint_dir(spark)
+    model = nb.nb_train(newswire_features(spark, data_dir, F.col("loaded_at") < when)).checkpoint()
+    test = newswire_features(spark, data_dir, F.col("loaded_at") >= when).select("doc_id", "tokens", F.array_distinct("labels").alias("labels"))
+    found = nb.classify(model, test).select("doc_id", F.col("label").alias("predicted"))
+    judged = test.select("doc_id", "labels").join(found, "doc_id", "left").checkpoint()
+    return nb.classification_counts(judged, model.where(F.col("word").isNull() & (F.col("label") != nb.ALL)).select("label"))
+
+
 def write_count_table_query(spark: SparkSession, data_dir: str, num_files: int = 4, out_dir: str | None = None) -> DataFrame:
     """Write the count model as ``key<TAB>count`` files and return the lines read back."""
     out = out_dir or new_job_dir(spark, "count-table")

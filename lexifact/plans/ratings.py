@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from lexifact.sources.workspace import ensure_checkpoint_dir, new_job_dir
 
 RUN_ID = "dsgd-run-0417"
 SAVED_RANK = 8
+MAX_RUNS = 64
+SETTINGS = [mf.Setting(rank, lam) for rank in (4, 8) for lam in (0.1, 1.0)]
 
 
 def rating_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -217,7 +220,7 @@ def mf_merge_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factorize_and_export(ratings: DataFrame, quarantine: DataFrame, out: str, *, rank: int, num_blocks: int, iterations: int,
                          beta: float, lam: float, seed: int, checkpoint_every: int) -> DataFrame:
-    """Factorize ``ratings[line_id, user_id, item_id, rating]`` and write W and transposed H as dense CSV.
+    """Factorize ``ratings[user_id, item_id, rating]`` and write W and transposed H as dense CSV.
 
     Writes ``quarantine``, a saved factor table every ``checkpoint_every`` iterations, and
     ``W`` / ``H`` under ``out``. Returns
@@ -226,9 +229,9 @@ def factorize_and_export(ratings: DataFrame, quarantine: DataFrame, out: str, *,
     spark = ratings.sparkSession
     quarantine.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
     ensure_checkpoint_dir(spark)
-    r = training_ratings(ratings.select("line_id", "user_id", "item_id", "rating"))
+    r = training_ratings(ratings.select("user_id", "item_id", "rating"))
     factors, _ = mf.dsgd_train(r, rank=rank, num_blocks=num_blocks, iterations=iterations, beta=beta, lam=lam,
-                               seed=seed, tiebreak="line_id", save=_saver(spark, posixpath.join(out, "factors")),
+                               seed=seed, save=_saver(spark, posixpath.join(out, "factors")),
                                checkpoint_every=checkpoint_every)
     w = densify_factors(factors.where(F.col("side") == "w"), rank)
     h = densify_factors(factors.where(F.col("side") == "h"), rank)
@@ -272,6 +275,70 @@ def dsgd_resume_job(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, la
     return factors
 
 
+def dsgd_select_settings_job(
+    spark: SparkSession, data_dir: str, settings: list[mf.Setting] = SETTINGS, num_blocks: int = 4, iterations: int = 10, beta: float = 0.6,
+    seed: int = 42, out_dir: str | None = None,
+) -> DataFrame:
+    """Choose the number of factors and the penalty by the error on ratings held out of training.
+
+    Ratings whose user and item end in digits that add up to 0 or 10 are held out. All settings are trained side
+    by side on the others. The one of least held-out error, among equals that of fewest factors and smallest penalty, is then
+    trained on all ratings and written to ``factors``. Returns one row per setting with its errors; the same rows are in ``report``.
+    """
+    out = out_dir or new_job_dir(spark, "dsgd-settings")
+    ensure_checkpoint_dir(spark)
+    ratings = read_ratings(spark, data_dir).select("user_id", "item_id", "rating").checkpoint()
+    held_out = ((F.col("user_id") % 10) + (F.col("item_id") % 10)).isin(0, 10)
+    train, held = training_ratings(ratings.where(~held_out)), ratings.where(held_out)
+    factors = mf.dsgd_train_settings(train, settings, num_blocks=num_blocks, iterations=iterations, beta=beta, seed=seed)
+    models = factors.withColumnRenamed("setting", "t")
+    errors = [{r["model"]: r for r in mf.errors_of_models(part, models, len(settings)).collect()} for part in (train, held)]
+    n_held = held.count()
+    rows = [
+        (s.rank, float(s.lam), n_held, errors[1][i]["n_scored"] if i in errors[1] else 0, errors[0][i]["rmse"] if i in errors[0] else None,
+         errors[1][i]["rmse"] if i in errors[1] else None)
+        for i, s in enumerate(settings)
+    ]
+    best = min(rows, key=lambda r: (math.inf if r[5] is None else r[5], r[0], r[1]))
+    chosen, _ = mf.dsgd_train(training_ratings(ratings), rank=best[0], num_blocks=num_blocks, iterations=iterations, beta=beta, lam=best[1], seed=seed)
+    chosen.write.mode("errorifexists").parquet(posixpath.join(out, "factors"))
+    report = spark.createDataFrame(
+        [(*r, r is best) for r in rows],
+        "num_factors int, penalty double, n_heldout bigint, n_scored bigint, train_rmse double, heldout_rmse double, chosen boolean",
+    )
+    report.write.mode("errorifexists").parquet(posixpath.join(out, "report"))
+    return spark.read.parquet(posixpath.join(out, "report"))
+
+
+def mf_fold_in_users(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
+    """``user_id, n_ratings, factors`` for users who rate saved items but have no usable saved vector."""
+    usable, _ = saved_factors(spark, data_dir)
+    known = usable.where(F.col("side") == "w").select(F.col("id").alias("user_id"))
+    new = current_ratings(spark, data_dir).join(known, "user_id", "left_anti")
+    return mf.fold_in_users(new, usable.where(F.col("side") == "h").select("id", "factors"), rank=SAVED_RANK, lam=lam)
+
+
+def dsgd_heldout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run_id, iteration, n_ratings, n_scored, rmse``: each run's error on ratings that arrived after its last save."""
+    checkpoint = read_table(spark, data_dir, "factor_checkpoint")
+    saves = checkpoint.groupBy("run_id", "iteration").agg(F.max("saved_at").alias("saved_at"))
+    last = saves.groupBy("run_id").agg(F.max(F.struct("iteration", F.unix_micros("saved_at").alias("micros"))).alias("s"))
+    # One plan branch per run: the run list is read to the driver only below a fixed bound.
+    runs = last.select("run_id", "s.iteration", "s.micros").orderBy("run_id").limit(MAX_RUNS + 1).collect()
+    if len(runs) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} saved runs; evaluate them in groups")
+    report = spark.createDataFrame([], "run_id string, iteration int, n_ratings bigint, n_scored bigint, rmse double")
+    for run in runs:
+        usable, _ = saved_factors(spark, data_dir, run["run_id"])
+        later = ev.ratings_arrived_after(events(spark, data_dir), F.timestamp_micros(F.lit(run["micros"])))
+        scored = mf.squared_errors(later, usable.select("side", "id", "factors"))
+        report = report.unionByName(scored.agg(
+            F.lit(run["run_id"]).alias("run_id"), F.lit(run["iteration"]).alias("iteration"), F.count(F.lit(1)).alias("n_ratings"),
+            F.count("sq").alias("n_scored"), F.sqrt(F.avg("sq")).alias("rmse"),
+        ))
+    return report
+
+
 # ---------------------------------------------------------------- rating events
 
 

@@ -49,22 +49,30 @@ def newswire_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs, quarantine
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, block, row, line`` of text files; ``block`` and ``row`` order the lines of a file.
+
+    Only a line feed ends a line, so carriage returns stay in the text.
+    """
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, line`` of text files; ``line_id`` is the position of a line in file order, from 0.
 
     Files count in path order. Row ids grow by one inside each file split, so a line's position is its
     row id plus a shift per split, taken from a table of one row per split; the text itself does not move.
     """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    earlier = F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))
-    shifts = splits.select("_file", "_block", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"))
-    return raw.join(shifts, ["_file", "_block"]).select((F.col("_row") + F.col("_shift")).alias("line_id"), "line")
+    raw = file_lines(spark, path)
+    splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("row").alias("_first"))
+    earlier = F.sum("_n").over(Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = splits.select("file", "block", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return raw.join(shifts, ["file", "block"]).select((F.col("row") + F.col("_shift")).alias("line_id"), "line")
 
 
 def read_labeled_text(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:

@@ -60,7 +60,7 @@ def read_ratings(spark: SparkSession, path: str, on_malformed: str = "drop") ->
 
     ``on_malformed='fail'`` raises on the first line that is not a rating.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
     ratings, _ = parse_rating_lines(lines, fail=on_malformed == "fail")
