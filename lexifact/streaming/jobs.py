@@ -16,7 +16,9 @@ from lexifact.functions.text import cat_labels, first_tab_split, tokenize
 from lexifact.operators import logistic as lr
 from lexifact.operators.naive_bayes import ALL
 from lexifact.operators.rating_events import first_arrivals, rejected_upserts, winners
+from lexifact.sources.workspace import ensure_checkpoint_dir
 from lexifact.streaming.changelog import batch_writer, read_all, read_latest, run_available
+from lexifact.streaming.merged import MergedTable
 
 EVENT_SCHEMA = (
     "event_id bigint, user_id bigint, item_id bigint, rating double, op string, "
@@ -43,31 +45,44 @@ def _stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger:
 # ---------------------------------------------------------------- current ratings
 
 
-def rating_upserts(spark: SparkSession, source: str, job_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+WINNER_SCHEMA = "user_id bigint, item_id bigint, event_time timestamp, event_id bigint, op string, rating double"
+
+
+def ratings_table(spark: SparkSession, job_dir: str, batches_per_snapshot: int = 10) -> MergedTable:
+    """The deciding event of every user and item, deletes included, so that a late older event cannot undo one."""
+    return MergedTable(spark, posixpath.join(job_dir, "ratings"), WINNER_SCHEMA, winners, batches_per_snapshot)
+
+
+def rating_upserts(
+    spark: SparkSession, source: str, job_dir: str, *, max_files_per_trigger: int | None = None, batches_per_snapshot: int = 10
+) -> DataFrame:
     """Apply rating events to the current-ratings table; returns ``user_id, item_id, rating, updated_at``.
 
     The state store keeps the first arrival of every ``event_id``, without a time limit, so an event
-    counts however late it comes and a repeated one counts once. Each micro-batch publishes the events
-    it added or corrected, and the current ratings follow from them by the rule of the batch job:
-    upserts without a rating are ignored (and listed in ``quarantine``), and the greatest
-    ``(event_time, event_id)`` of a pair wins. Ids stay in state forever; use the RocksDB state store
-    for large streams.
+    counts however late it comes and a repeated one counts once. A redelivery must repeat its event: when an id comes back
+    in a later micro-batch with other values and an earlier arrival time, what it did before stays. Each micro-batch is
+    merged into the table: upserts without a rating are ignored (and listed in ``quarantine``), and the greatest
+    ``(event_time, event_id)`` of a pair wins. Reading costs one snapshot, not the history. Ids stay in state
+    forever; use the RocksDB state store for large streams.
     """
     arrivals = first_arrivals(_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger))
-    published = posixpath.join(job_dir, "events")
-    publish, reject = batch_writer(published), batch_writer(posixpath.join(job_dir, "quarantine"))
+    table = ratings_table(spark, job_dir, batches_per_snapshot)
+    ensure_checkpoint_dir(spark)
+    reject = batch_writer(posixpath.join(job_dir, "quarantine"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, batch_id)
-        reject(rejected_upserts(spark.read.parquet(posixpath.join(published, f"_batch={batch_id}"))), batch_id)
+        events = batch.checkpoint()
+        table.apply(events, batch_id)
+        reject(rejected_upserts(events), batch_id)
 
     run_available(arrivals.writeStream.outputMode("update").foreachBatch(write), posixpath.join(job_dir, "_checkpoint"))
+    table.compact()
     return current_ratings_table(spark, job_dir)
 
 
 def current_ratings_table(spark: SparkSession, job_dir: str) -> DataFrame:
-    events = read_latest(spark, posixpath.join(job_dir, "events"), ["event_id"], EVENT_SCHEMA)
-    return winners(events).where(F.col("op") != "delete").select("user_id", "item_id", "rating", F.col("event_time").alias("updated_at"))
+    rows = ratings_table(spark, job_dir).read()
+    return rows.where(F.col("op") != "delete").select("user_id", "item_id", "rating", F.col("event_time").alias("updated_at"))
 
 
 # ---------------------------------------------------------------- hourly counts

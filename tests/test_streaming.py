@@ -40,8 +40,37 @@ def test_upserts_survive_a_restart(spark, sf001, tmp_path):
     again = jobs.rating_upserts(spark, src, job, max_files_per_trigger=1)
     batch = ev.current_ratings(spark.read.parquet(os.path.join(sf001, "rating_events.parquet")))
     assert _same(again, batch)
-    # at least one micro-batch per input file (no-data batches that advance the watermark add more)
-    assert len([d for d in os.listdir(os.path.join(job, "events")) if d.startswith("_batch=")]) >= 4
+    # All changes of this run are merged, so a read scans one snapshot.
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_table_merges_batches_and_survives_a_crash(spark, tmp_path):
+    """Events made up for the test: a delete must outlast an older upsert that comes later."""
+    def events(*rows):
+        return spark.createDataFrame([(1, i, t, e, op, r) for i, t, e, op, r in rows],
+                                     "user_id long, item_id long, t string, event_id long, op string, rating double").withColumn("event_time", F.to_timestamp("t"))
+
+    day = "2026-10-{:02d} 00:00:00".format
+    batches = [
+        events((1, day(5), 1, "upsert", 3.0), (2, day(5), 2, "upsert", 4.0), (3, day(5), 9, "upsert", None)),
+        events((1, day(7), 3, "delete", None)),
+        events((1, day(6), 4, "upsert", 5.0), (2, day(5), 2, "upsert", 4.0)),
+        events((2, day(9), 5, "upsert", 1.0)),
+    ]
+    table = jobs.ratings_table(spark, str(tmp_path), batches_per_snapshot=2)
+    for i, batch in enumerate(batches):
+        table.apply(batch, i)
+        table.apply(batch, i)  # replayed after a crash before Spark's commit
+    # A snapshot that was being written when the job died has no mark of completion.
+    broken = tmp_path / "ratings/snapshots/upto=99"
+    broken.mkdir()
+    again = jobs.ratings_table(spark, str(tmp_path))
+    again.compact()
+    got = {(r["item_id"], r["op"], r["rating"]) for r in again.read().collect()}
+    assert got == {(1, "delete", None), (2, "upsert", 1.0)}
+    assert [r["rating"] for r in jobs.current_ratings_table(spark, str(tmp_path)).collect()] == [1.0]
+    assert len(list((tmp_path / "ratings/changes").glob("batch=*"))) <= 2
 
 
 def test_nb_stream_counts_equal_batch(spark, odd, tmp_path):
