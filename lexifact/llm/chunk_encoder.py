@@ -8,16 +8,28 @@ chunk be encoded by itself; equal chunks are encoded once and looked up afterwar
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
 # U+180E counts as white space in some Unicode versions only, so no cut is made beside it.
 _LONE_SPACE = re.compile("\x20(?<=[^\\s᠎]\x20)(?=[^\\s᠎])")
 # The same holds for a line break that stands alone; it is a pre-token of its own.
 _LONE_BREAK = re.compile("(?<=[^\\s᠎])\n(?=[^\\s᠎])")
 # A Latin word with closing punctuation is two pre-tokens: the word with its space, and the marks.
-_WORD_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?)|]*)")
+_MARKS = ".,;:!?)|"
+_WORD_AND_MARKS = re.compile(f"([A-Za-zÀ-ÖØ-öø-ɏ]+)([{_MARKS}]*)")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _cut(text: str) -> list[str]:
+    """The text cut at its lone spaces. In most texts all spaces are, which a few plain searches show."""
+    crowded = "\x20\x20" in text or "\x20\n" in text or "\n\x20" in text or text[0] == "\x20" or text[-1] == "\x20"
+    if not crowded and text.replace("\n", "-").isprintable():  # no other white space
+        return text.split("\x20")
+    return _LONE_SPACE.split(text)
 
 
 class ChunkEncoder(dict):
@@ -37,7 +49,7 @@ class ChunkEncoder(dict):
         self._marks: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        return _packed(self._encode(text))
 
     def _marks_ids(self, marks: str) -> bytes:
         if marks not in self._marks:
@@ -48,15 +60,18 @@ class ChunkEncoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self._old.get(chunk)
-        if ids is None:
+        if ids is None and chunk.isascii() and (word := chunk.rstrip(_MARKS)).isalpha():
+            # Most new chunks are plain words, so they take the shortest way.
+            ids = _packed(self._encode_pretoken("\x20" + chunk)) if word == chunk else self[word] + self._marks_ids(chunk[len(word) :])
+        elif ids is None:
             starts_line = chunk[0] == "\n"
             word = _WORD_AND_MARKS.fullmatch(chunk, starts_line)
             if word and word[2]:
                 ids = self[chunk[: word.end(1)]] + self._marks_ids(word[2])
             elif word and starts_line:
-                ids = self._marks_ids("\n") + np.array(self._encode_pretoken(word[1]), "<u4").tobytes()
+                ids = self._marks_ids("\n") + _packed(self._encode_pretoken(word[1]))
             elif word:
-                ids = np.array(self._encode_pretoken("\x20" + chunk), "<u4").tobytes()
+                ids = _packed(self._encode_pretoken("\x20" + chunk))
             elif len(lines := _LONE_BREAK.split(chunk)) > 1:
                 return self[lines[0]] + b"".join([self["\n" + line] for line in lines[1:]])
             else:
@@ -71,7 +86,7 @@ class ChunkEncoder(dict):
         if len(self) > self._max_chunks:
             self._old = dict(self)
             self.clear()
-        first, *rest = _LONE_SPACE.split(text)
+        first, *rest = _cut(text)
         return self._ids(first) + b"".join(map(self.__getitem__, rest))
 
 
@@ -100,7 +115,9 @@ def tokenizers_encoder(definition: str) -> ChunkEncoder:
         model = tokenizer.model
 
         def pretoken(text: str) -> list[int]:
-            return [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(shown))]
+            # Among ASCII letters and the space before them, only the space is written differently.
+            written = text.replace("\x20", shown[0x20]) if text.isascii() else text.encode().decode("latin-1").translate(shown)
+            return [t.id for t in model.tokenize(written)]
 
         shown = _shown_bytes()
         _LOADED[key] = ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, pretoken)

@@ -59,9 +59,10 @@ def encode_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
             break  # nor will more ids of fewer bits
         best[fits] = selector
     follow = (np.arange(len(ids)) + COUNTS[best]).tolist()
-    starts, at = [], 0
-    while at < len(follow):
-        starts.append(at)
+    starts, at, end = [], 0, len(ids)
+    add = starts.append
+    while at < end:
+        add(at)
         at = follow[at]
     starts = np.array(starts)
     chosen = best[starts]
