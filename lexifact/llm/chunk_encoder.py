@@ -10,14 +10,14 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable
+from string import punctuation
 
 # U+180E counts as white space in some Unicode versions only, so no cut is made beside it.
 _LONE_SPACE = re.compile("\x20(?<=[^\\s᠎]\x20)(?=[^\\s᠎])")
 # The same holds for a line break that stands alone; it is a pre-token of its own.
 _LONE_BREAK = re.compile("(?<=[^\\s᠎])\n(?=[^\\s᠎])")
-# A Latin word with closing punctuation is two pre-tokens: the word with its space, and the marks.
-_MARKS = ".,;:!?)|"
-_WORD_AND_MARKS = re.compile(f"([A-Za-zÀ-ÖØ-öø-ɏ]+)([{_MARKS}]*)")
+# A Latin word with closing punctuation is two pre-tokens: the word with its space, and all the marks.
+_WORD_AND_MARKS = re.compile(f"([A-Za-zÀ-ÖØ-öø-ɏ]+)([{re.escape(punctuation)}]*)")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -60,7 +60,7 @@ class ChunkEncoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self._old.get(chunk)
-        if ids is None and chunk.isascii() and (word := chunk.rstrip(_MARKS)).isalpha():
+        if ids is None and chunk.isascii() and (word := chunk.rstrip(punctuation)).isalpha():
             # Most new chunks are plain words, so they take the shortest way.
             ids = _packed(self._encode_pretoken("\x20" + chunk)) if word == chunk else self[word] + self._marks_ids(chunk[len(word) :])
         elif ids is None:
@@ -87,7 +87,8 @@ class ChunkEncoder(dict):
             self._old = dict(self)
             self.clear()
         first, *rest = _cut(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, rest))
+        plain = first.isascii() and first.isalpha()
+        return (_packed(self._encode_pretoken(first)) if plain else self._ids(first)) + b"".join(map(self.__getitem__, rest))
 
 
 _LOADED: dict[int, ChunkEncoder] = {}

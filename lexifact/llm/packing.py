@@ -183,13 +183,12 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
             id_type = batch.column(0).type
             for doc, text in zip(batch.column(0), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end
-                whole = Piece(doc.as_py(), 0, ids, len(ids) // 4)
-                size += whole.length
-                while whole.length >= window:
-                    piece, whole = whole.cut(window)
-                    full.append([piece])
-                if whole.length:
-                    short.append(whole)
+                total = len(ids) // 4
+                size += total
+                pieces = [Piece(doc.as_py(), at, ids[4 * at : 4 * (at + window)], total) for at in range(0, total, window)]
+                if pieces[-1].length < window:
+                    short.append(pieces.pop())
+                full += [[piece] for piece in pieces]
                 if size >= BUFFER_TOKENS:
                     packed, short = fill(short, window)
                     yield rows(full + packed)

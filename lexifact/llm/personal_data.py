@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, islice, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ SAMPLE_RUNS = 3_000
 """At most this many runs of words, chosen by a hash, are collected to fit the model."""
 MIN_MARGIN = 3.0
 _FEATURES = 1 << 12
+_AT_ONCE = 1_000  # words of a run whose segments are held together
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -34,7 +36,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_RUN = re.compile(r"[^\s]*[0-9@][^\s]*(?:\x20[^\s]*[0-9@][^\s]*)*")
+_MARK = re.compile("[0-9@]")
+_REST_OF_WORD = re.compile(r"\S*")
 _DIGITS = re.compile("[0-9]+")
 
 
@@ -82,16 +85,32 @@ class Run(NamedTuple):
     before: str
 
 
+def marked_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of neighbouring words that all hold a digit or an @ sign. Every character is read once or twice."""
+    end = 0
+    while mark := _MARK.search(text, end):
+        start = mark.start()
+        while start > end and not text[start - 1].isspace():
+            start -= 1
+        end = _REST_OF_WORD.match(text, mark.end()).end()
+        while text.startswith("\x20", end):
+            following = _REST_OF_WORD.match(text, end + 1).end()
+            if not _MARK.search(text, end + 1, following):
+                break
+            end = following
+        yield start, end
+
+
 def runs(text: str) -> Iterator[Run]:
-    for m in _RUN.finditer(text):
-        words, at = [], m.start()
-        for word in m[0].split("\x20"):
+    for start, end in marked_stretches(text):
+        words, at = [], start
+        for word in text[start:end].split("\x20"):
             core = word.strip(".,;:!?\"'<>[]|")
             begin = at + word.find(core)
             if core:
                 words.append((begin, begin + len(core)))
             at += len(word) + 1
-        previous = text[max(0, m.start() - 20) : m.start()].split()
+        previous = text[max(0, start - 20) : start].split()
         if words:
             yield Run(words, previous[-1].lower() if previous else "")
 
@@ -123,10 +142,10 @@ class SegmentModel:
     def __init__(self, weights: np.ndarray | None = None):
         self.weights = np.zeros((_FEATURES, len(LABELS))) if weights is None else weights
 
-    def candidates(self, text: str, run: Run) -> list[tuple[int, int, list[int]]]:
-        """All segments (first word, end, features) of at most MAX_WORDS words."""
+    def candidates(self, text: str, run: Run, after: int = 0, count: int | None = None) -> list[tuple[int, int, list[int]]]:
+        """All segments (first word, end, features) of at most MAX_WORDS words that end in the ``count`` words ``after`` some."""
         out = []
-        for b in range(1, len(run.words) + 1):
+        for b in range(after + 1, len(run.words) + 1 if count is None else min(after + count, len(run.words)) + 1):
             for a in range(max(0, b - MAX_WORDS), b):
                 before = run.before if a == 0 else text[slice(*run.words[a - 1])].lower()
                 out.append((a, b, features(text[run.words[a][0] : run.words[b - 1][1]], before, b - a)))
@@ -139,15 +158,17 @@ class SegmentModel:
 
     def best(self, text: str, run: Run) -> list[tuple[int, int, int, float]]:
         """The best segmentation as (first word, end, label, margin over ``none`` words in its place)."""
-        candidates = self.candidates(text, run)
-        scores = self.scores(candidates)
-        top = scores.argmax(axis=1)
-        total, back = [0.0] + [-np.inf] * len(run.words), [None] * (len(run.words) + 1)
-        plain = {b: s[0] for (a, b, _), s in zip(candidates, scores) if b - a == 1}
-        for (a, b, _), s, label in zip(candidates, scores, top):
-            if total[a] + s[label] > total[b]:
-                total[b] = total[a] + s[label]
-                back[b] = (a, b, int(label), float(s[label] - sum(plain[i] for i in range(a + 1, b + 1))))
+        total, back, plain = [0.0] + [-np.inf] * len(run.words), [None] * (len(run.words) + 1), [0.0] * (len(run.words) + 1)
+        for after in range(0, len(run.words), _AT_ONCE):
+            candidates = self.candidates(text, run, after, _AT_ONCE)
+            scores = self.scores(candidates)
+            for (a, b, _), s in zip(candidates, scores):
+                if b - a == 1:
+                    plain[b] = s[0]
+            for (a, b, _), s, label in zip(candidates, scores, scores.argmax(axis=1)):
+                if total[a] + s[label] > total[b]:
+                    total[b] = total[a] + s[label]
+                    back[b] = (a, b, int(label), float(s[label] - sum(plain[i] for i in range(a + 1, b + 1))))
         out, b = [], len(run.words)
         while b:
             out.append(back[b])
@@ -217,9 +238,9 @@ def fit_on_texts(texts: DataFrame, limit: int = SAMPLE_RUNS) -> SegmentModel:
         for batch in batches:
             found = []
             for text in batch.column(0).to_pylist():
-                for m in _RUN.finditer(text or ""):
-                    if m.end() - m.start() <= 200:
-                        found.append(text[max(0, m.start() - 20) : m.end()].partition("\x20")[2] or m[0])
+                for start, end in marked_stretches(text or ""):
+                    if end - start <= 200:
+                        found.append(text[max(0, start - 20) : end].partition("\x20")[2] or text[start:end])
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["run"])
 
     chosen = texts.mapInArrow(snippets, "run string").distinct().orderBy(F.xxhash64("run"), "run").limit(limit).collect()
@@ -229,12 +250,15 @@ def fit_on_texts(texts: DataFrame, limit: int = SAMPLE_RUNS) -> SegmentModel:
 def personal_spans(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
     """Spans found by pattern, and those the model adds beside them."""
     base = pattern_spans(text)
-    taken = sorted((s.start, s.end) for s in base)
-    added = []
+    taken, added, passed = sorted((s.start, s.end) for s in base), [], 0
+    ends = list(accumulate((end for _, end in taken), max))
     for run in runs(text):
         for a, b, label, margin in model.best(text, run):
             start, end = run.words[a][0], run.words[b - 1][1]
-            if label and margin >= MIN_MARGIN and not any(s < end and e > start for s, e in taken):
+            while passed < len(taken) and ends[passed] <= start:
+                passed += 1
+            overlaps = any(e > start for _, e in takewhile(lambda t: t[0] < end, islice(taken, passed, None)))
+            if label and margin >= MIN_MARGIN and not overlaps:
                 added.append(Span(LABELS[label], start, end))
     return base, added
 

@@ -27,7 +27,7 @@ from lexifact.sources.workspace import new_job_dir
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = 60 // COUNTS
 BLOCK_TOKENS = 1 << 18
-_SLICE_TOKENS = 1 << 20
+_SLICE_TOKENS = 1 << 18
 
 
 def encode_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
