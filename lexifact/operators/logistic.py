@@ -45,6 +45,7 @@ PENALTIES = ("per_example", "per_corpus")
 CLASS_COLUMNS = 100
 BROADCAST_WEIGHTS = 5_000_000
 """Weights of a model (classes x buckets) up to which its table is broadcast."""
+BROADCAST_SHARDS = 100_000
 
 
 def _class_array(classes: list[str]) -> F.Column:
@@ -338,6 +339,8 @@ def lr_train(
         mu = mu / max(total["docs"] or 0, 1)
     if train_size:
         sizes = sizes.withColumn("pass_size", F.lit(float(train_size)))
+    # One row per shard; joined in place, it leaves the repeated examples to a single shuffle.
+    sizes = F.broadcast(sizes) if total["shards"] <= BROADCAST_SHARDS else sizes
     state = _fit_in_order(
         examples.join(sizes, "shard"), keys, num_classes=len(classes), num_buckets=num_buckets, mu=float(mu), rate=rate, clock=clock,
         eta0=float(eta0), num_shards=total["shards"] if shard_col else num_shards,
