@@ -9,6 +9,9 @@ part, one those after it, so no pairs are formed. All of it is built-in Spark ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +40,7 @@ BASE_KINDS = (
 ACCOUNT = Kind("account", r"""(?:(?i)client_id|account|user_?name|login|user)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]+""", 8)
 BARE_KEY = Kind("bare_key", "(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 40)
 ENDPOINT = Kind("endpoint", r"""[A-Za-z][A-Za-z0-9+.-]*://[^\s"'<>]+""", 8)
-_BREAK = Kind("break", r"\n[\x20\t\r]*\n", 1)
+_BREAK = Kind("break", r"\n[\x20\t\r\n]*\n", 1)
 KINDS = (*BASE_KINDS, ACCOUNT, BARE_KEY, ENDPOINT, _BREAK)
 
 _PART = "struct<start: int, rank: int, end: int, before: int>"
@@ -45,6 +48,33 @@ _PARTS = f"array<{_PART}>"
 _IDENTIFIERS = [KINDS.index(k) for k in KINDS if k.name in ("access", "account")]
 _SECRETS = [KINDS.index(k) for k in KINDS if k.name in ("assign", "hex", "bare_key")]
 _NONE = -(1 << 30)
+_RUN = 128
+
+
+def _scanned(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array in order; ``step`` takes a state and an item and gives the next state and an
+    array of results. Returns all results, an array of type ``kind``.
+
+    Appending copies what is there, so results are gathered in runs of items and joined at the end.
+    """
+
+    def item_step(acc: Column, x: Column) -> Column:
+        after, found = step(acc["state"], x)
+        return F.struct(after.alias("state"), F.concat(acc["out"], found).alias("out"))
+
+    def run_step(acc: Column, run: Column) -> Column:
+        begin = F.struct(acc["state"].alias("state"), F.array().cast(kind).alias("out"))
+        return F.aggregate(
+            run, begin, item_step, lambda done: F.struct(done["state"].alias("state"), F.concat(acc["out"], F.array(done["out"])).alias("out"))
+        )
+
+    def all_runs(array: Column) -> Column:
+        last = F.floor(F.greatest(F.size(array) - 1, F.lit(0)) / _RUN).cast("int")
+        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(array, i * _RUN + 1, _RUN))
+        begin = F.struct(state.alias("state"), F.array().cast(f"array<{kind}>").alias("out"))
+        return F.aggregate(runs, begin, run_step, lambda acc: F.flatten(acc["out"]))
+
+    return F.transform(F.array(items), all_runs)[0]  # names the array, so that it is computed once
 
 
 def _parts(text: Column, kind: Kind) -> Column:
@@ -53,33 +83,30 @@ def _parts(text: Column, kind: Kind) -> Column:
     judged = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("found"), judged.alias("judged"))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         end = start + F.length(x["found"])
         part = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(0).alias("before"))
-        keep = F.when(F.length(x["judged"]) >= kind.least, F.array(part)).otherwise(F.array().cast(_PARTS))
-        return F.struct(F.coalesce(end, acc["at"]).alias("at"), F.concat(acc["parts"], keep).alias("parts"))
+        return F.coalesce(end, at), F.when(F.length(x["judged"]) >= kind.least, F.array(part)).otherwise(F.array().cast(_PARTS))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_PARTS).alias("parts"))
-    return F.when(text.rlike(kind.pattern), F.aggregate(steps, start, step, lambda acc: acc["parts"])).otherwise(F.array().cast(_PARTS))
+    return F.when(text.rlike(kind.pattern), _scanned(steps, F.lit(0), step, _PARTS)).otherwise(F.array().cast(_PARTS))
 
 
 def _sweep(parts: Column, forward: bool) -> Column:
     """Mark each part whose scope holds an identifier (bit 1) or a secret (bit 2) on one side of it."""
 
-    def step(acc: Column, p: Column) -> Column:
+    def step(last: Column, p: Column) -> tuple[Column, Column]:
         edge = F.when(F.lit(forward), p["end"]).otherwise(-p["start"])
         here = F.when(F.lit(forward), p["start"]).otherwise(-p["end"])
-        seen = F.when(here - acc["identifier"] <= SCOPE, 1).otherwise(0) + F.when(here - acc["secret"] <= SCOPE, 2).otherwise(0)
+        seen = F.when(here - last["identifier"] <= SCOPE, 1).otherwise(0) + F.when(here - last["secret"] <= SCOPE, 2).otherwise(0)
         marked = F.struct(p["start"].alias("start"), p["rank"].alias("rank"), p["end"].alias("end"), p["before"].bitwiseOR(seen).alias("before"))
 
-        def last(name: str, ranks: list[int]) -> Column:
-            return F.when(p["rank"].isin(ranks), edge).when(p["rank"] == KINDS.index(_BREAK), _NONE).otherwise(acc[name]).alias(name)
+        def latest(name: str, ranks: list[int]) -> Column:
+            return F.when(p["rank"].isin(ranks), edge).when(p["rank"] == KINDS.index(_BREAK), _NONE).otherwise(last[name]).alias(name)
 
-        return F.struct(last("identifier", _IDENTIFIERS), last("secret", _SECRETS), F.concat(acc["parts"], F.array(marked)).alias("parts"))
+        return F.struct(latest("identifier", _IDENTIFIERS), latest("secret", _SECRETS)), F.array(marked)
 
-    start = F.struct(F.lit(_NONE).alias("identifier"), F.lit(_NONE).alias("secret"), F.array().cast(_PARTS).alias("parts"))
-    return F.aggregate(parts, start, step, lambda acc: acc["parts"])
+    return _scanned(parts, F.struct(F.lit(_NONE).alias("identifier"), F.lit(_NONE).alias("secret")), step, _PARTS)
 
 
 def secret_spans(text: Column) -> Column:
@@ -89,8 +116,8 @@ def secret_spans(text: Column) -> Column:
     texts have none.
     """
     body = F.coalesce(text, F.lit(""))
-    parts = F.array_sort(F.concat(*[_parts(body, k) for k in KINDS]))
-    marked = F.reverse(_sweep(F.reverse(_sweep(parts, True)), False))
+    parts = lambda kinds: F.sort_array(F.concat(*[_parts(body, k) for k in kinds]))
+    marked = F.reverse(_sweep(F.reverse(_sweep(parts(KINDS), True)), False))
     needs = {ACCOUNT: 2, BARE_KEY: 1, ENDPOINT: 3}
 
     def reported(p: Column) -> Column:
@@ -99,7 +126,9 @@ def secret_spans(text: Column) -> Column:
             out = out | ((p["rank"] == KINDS.index(kind)) & (p["before"].bitwiseAND(F.lit(mask)) == mask))
         return out
 
-    return F.filter(marked, reported)
+    # Most texts have no weak candidates, and then the scopes do not matter.
+    weak = reduce(or_, [body.rlike(k.pattern) for k in needs])
+    return F.when(weak, F.filter(marked, reported)).otherwise(parts(BASE_KINDS))
 
 
 def _written(spans: Column) -> Column:
@@ -127,13 +156,12 @@ def secrets_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def redacted(text: Column, spans: Column, mark: str = "<secret>") -> Column:
     """The text with every stretch of spans replaced by ``mark``; overlapping spans are one stretch."""
 
-    def step(acc: Column, s: Column) -> Column:
-        before = F.when(s["start"] >= acc["at"], F.concat(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["out"], before).alias("out"))
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        before = F.array(F.substring(text, at + 1, s["start"] - at), F.lit(mark))
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, before).otherwise(F.array().cast("array<string>"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(_scanned(spans, F.lit(0), step, "array<string>"), ""), rest)).otherwise(text)
 
 
 def secrets_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
