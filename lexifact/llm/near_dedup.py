@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lexifact.llm.chunk_encoder import release_encoders
 from lexifact.llm.shingles import mixed, run_hashes, word_hashes
-from lexifact.llm.staging import connected_components, staged
+from lexifact.llm.staging import connected_components, grouped_by_row, staged
 from lexifact.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -208,12 +208,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts with a similarity of MIN_SIMILARITY or more are linked; equal texts always are. Ids are
     integers. Rows without an id or without words form no group: their group_id is their own id, and
-    they are kept. Rows that repeat a kept id are kept as well. Other columns are ignored.
+    they are kept. Rows that share an id are judged each by its own text, and one of a group is kept. Other
+    columns are ignored.
     """
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return grouped_by_row(rows, "group_id", "near", _groups).withColumnRenamed("id", id_col)
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """(id, group_id, kept) of the rows (id, text), whose ids are unique or null."""
     sketch = F.arrow_udf(_sketches, "struct<content: binary, bands: array<long>>")
     profile = F.arrow_udf(_profile, "binary")
     similar = F.arrow_udf(_similar, "boolean")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketches = staged(rows.select("id", sketch("text").alias("s")).select("id", "s.*"), "near-sketches")
     usable = sketches.where("id IS NOT NULL AND content IS NOT NULL")
     contents = staged(usable.groupBy("content").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "near-contents")
@@ -222,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = staged(entries.join(buckets, "band"), "near-members")
 
     ids = members.select("id").distinct()
-    profiles = staged(rows.join(staged(ids, "near-ids"), "id").dropDuplicates(["id"]).select("id", profile("text").alias("profile")), "near-profiles")
+    profiles = staged(rows.join(staged(ids, "near-ids"), "id").select("id", profile("text").alias("profile")), "near-profiles")
     pairs = staged(members.where("id <> leader").select("id", "leader").distinct(), "near-pairs")
     compared = pairs.join(profiles, "id").join(
         profiles.select(F.col("id").alias("leader"), F.col("profile").alias("leader_profile")), "leader"
@@ -245,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     out = sketches.select("id", "content").join(of_content, "content", "left")
     group = F.when(F.col("id").isNotNull(), F.coalesce("group_id", "id"))
-    return out.select(F.col("id").alias(id_col), group.alias("group_id"), group.eqNullSafe(F.col("id")).alias("kept"))
+    return out.select("id", group.alias("group_id"), group.eqNullSafe(F.col("id")).alias("kept"))
 
 
 def near_duplicates_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:

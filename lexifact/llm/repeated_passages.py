@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexifact.llm.shingles import mixed, run_hashes, word_hashes
+from lexifact.llm.staging import ids_repeat, numbered
 from lexifact.sources.tables import read_table
 
 MIN_WORDS = 20
@@ -45,12 +46,8 @@ def index_block(docs: list[int], words: list[np.ndarray], splits: int, size: int
     ids = np.array(docs, np.int64)
     order = np.argsort(run, kind="stable")
     new = np.concatenate([[True], run[order][1:] != run[order][:-1]]) if len(run) else np.zeros(0, bool)
-    source = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(run) else order
     split = np.empty(len(run), np.int64)
     split[order] = np.where(new, (other[order] % np.uint64(splits)).astype(np.int64), -1)
-    # Rows that share an id are one document: the same place in it is no repeat of itself.
-    same = (ids[doc[order]] == ids[doc[source]]) & (start[order] == start[source]) & ~new
-    split[order[same]] = -2
     by_split = np.argsort(split, kind="stable")
     cuts = np.searchsorted(split[by_split], np.arange(-1, splits + 1))
     for s, a, b in zip(range(-1, splits), cuts, cuts[1:]):
@@ -191,12 +188,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smaller id, or further up in the same one.
 
     Returns one row per input row: (id, n_words, n_removed, kept), kept being the UTF-8 bytes of the
-    words left, joined by single spaces. Ids are integers. Null texts have no words. Rows without an id
-    count as one document before all others, rows that share an id as one document. Other columns are
-    ignored.
+    words left, joined by single spaces. Ids are integers. Null texts have no words. Every row is a document
+    of its own: rows without an id come before all others, and among equal ids a hash decides which is
+    earlier. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("given"), F.col(text_col).cast("binary").alias("text"))
-    rows = rows.withColumn("id", F.coalesce("given", F.lit(_NO_ID)))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    key = F.coalesce("id", F.lit(_NO_ID))
+    if ids_repeat(rows):
+        rows, key = numbered(rows, "passages"), F.col("key")
+    rows = rows.select(F.col("id").alias("given"), key.alias("id"), "text")
     splits = max(16, 2 * rows.rdd.getNumPartitions())
     index = rows.select("id", "text").mapInArrow(_index(splits, min_words), _ENTRY)
     repeats = index.withColumn("splits", F.lit(splits)).groupBy("split").applyInArrow(_repeats, "bucket long, docs binary, starts binary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,36 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ids_repeat(rows: DataFrame, id_col: str = "id") -> bool:
+    """Whether several rows share an id or have none."""
+    return not rows.groupBy(id_col).count().where("count > 1").isEmpty()
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows (id, ...) in the order of their ids, those without one first, in a new column ``key``.
+
+    Numbers are unique and the same at every later read. Among rows that share an id, their hash decides.
+    """
+    ordered = rows.orderBy(F.col("id").asc_nulls_first(), F.xxhash64(*rows.columns))
+    return staged(ordered.withColumn("key", F.monotonically_increasing_id()), f"{name}-numbered")
+
+
+def grouped_by_row(rows: DataFrame, group_col: str, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``find``, which needs unique ids and returns (id, ``group_col``, ...), to rows whose ids may repeat.
+
+    Rows that share an id are told apart by numbers; the result names the ids again. Rows without an id stay without.
+    """
+    if not ids_repeat(rows.where("id IS NOT NULL")):
+        return find(rows)
+    keyed = numbered(rows, name)
+    found = find(keyed.withColumn("id", F.when(F.col("id").isNotNull(), F.col("key"))).drop("key"))
+    own = keyed.select(F.col("key").alias("id"), F.col("id").alias("_own"))
+    group = keyed.select(F.col("key").alias(group_col), F.col("id").alias("_group"))
+    named = found.join(own, "id", "left").join(group, group_col, "left")
+    given = {"id": F.col("_own").alias("id"), group_col: F.col("_group").alias(group_col)}
+    return named.select(*[given.get(c, F.col(c)) for c in found.columns])
+
+
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
     """Label every node of the undirected ``links`` (a, b) with the smallest node it reaches.
 

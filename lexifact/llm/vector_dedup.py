@@ -1,8 +1,8 @@
 """Near duplicates among vectors with the same label: an exact range join in metric space.
 
 On the unit sphere a cosine limit is a distance limit r. A vector lives in the cell of its nearest
-pivot and visits every other cell whose pivot is at most 2r farther away; by the triangle inequality
-all its partners then see it in their own cell. Cells are joined independently, large ones in blocks,
+pivot and visits every other cell whose border, the plane halfway between both pivots, is at most r away;
+by the triangle inequality all its partners then see it in their own cell. Cells are joined independently, large ones in blocks,
 and each task returns counts and one link per vector, never all pairs.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexifact.llm.staging import connected_components, staged
+from lexifact.llm.staging import connected_components, grouped_by_row, staged
 from lexifact.sources.tables import read_table
 
 MIN_COSINE = 0.98
@@ -42,10 +42,11 @@ def _units(vectors: pa.Array) -> pa.Array:
 
 def visited_cells(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """The home cell of each vector, and a matrix of the cells it has to be seen in."""
-    distance = np.sqrt(np.maximum(2 - 2 * units @ pivots.T, 0))
-    home = distance.argmin(axis=1)
-    reach = 2 * np.sqrt(2 - 2 * min_cosine) + 1e-6
-    return home, distance <= distance[np.arange(len(units)), home][:, None] + reach
+    near = units @ pivots.T
+    home = near.argmax(axis=1)
+    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    reach = np.sqrt(2 - 2 * min_cosine) + 1e-6
+    return home, near[np.arange(len(units)), home][:, None] - near <= reach * between[home] + 1e-9
 
 
 def _cells(pivots_by_size: dict[int, np.ndarray], min_cosine: float):
@@ -98,10 +99,16 @@ def vector_groups(
     n_links counts the other vectors with a cosine of ``min_cosine`` or more, component_id is the
     smallest id that links reach, and kept marks the vector that has it. Vectors that are null, empty,
     zero or hold null or non-finite values link with nothing, nor do vectors of different length. Ids
-    are integers; a row without an id links with nothing. Other columns are ignored.
+    are integers; a row without an id links with nothing, and rows that share one are vectors of their own.
+    Other columns are ignored.
     """
     unit = F.arrow_udf(_units, "binary")
     rows = staged(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), unit(vector_col).alias("unit")), "vectors")
+    return grouped_by_row(rows, "component_id", "vectors", lambda unique: _groups(unique, min_cosine)).withColumnRenamed("id", id_col)
+
+
+def _groups(rows: DataFrame, min_cosine: float) -> DataFrame:
+    """(id, n_links, component_id, kept) of the rows (id, label, unit), whose ids are unique or null."""
     # Equal vectors are compared once and counted as often as they occur.
     usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND unit IS NOT NULL")
     distinct = staged(usable.groupBy("label", "unit").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "vectors-distinct")
@@ -139,7 +146,7 @@ def vector_groups(
     out = rows.withColumn("label", F.when(F.col("id").isNotNull(), F.col("label"))).join(result, ["label", "unit"], "left")
     component = F.coalesce("component_id", "id")
     return out.select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
 
 
