@@ -537,7 +537,7 @@ _TOPK_SCHEMA = T.StructType(
 )
 
 
-def _topk_kernel(k: int):
+def _topk_kernel(k: int, decimals: int | None):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         users = left[left["kind"] == "u"]
         rated = left[left["kind"] == "r"]
@@ -548,6 +548,8 @@ def _topk_kernel(k: int):
         U = np.stack([np.asarray(v, dtype=np.float64) for v in users["factors"].to_numpy()])
         V = np.stack([np.asarray(v, dtype=np.float64) for v in right["factors"].to_numpy()])
         S = U @ V.T
+        if decimals is not None:
+            S = S.round(decimals)
         if not rated.empty:
             ru = pd.Index(u_ids).get_indexer(rated["id"].to_numpy(dtype=np.int64))
             ri = pd.Index(i_ids).get_indexer(rated["other"].to_numpy(dtype=np.int64))
@@ -571,6 +573,7 @@ def top_items_per_user(
     *,
     users_per_block: int = 2048,
     items_per_block: int = 2048,
+    decimals: int | None = None,
 ) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's ``k`` best unrated items by ``w . h``.
 
@@ -579,7 +582,7 @@ def top_items_per_user(
     user's ``k`` best per item block. A final per-user window merges at most ``k`` candidates per
     item block. Group sizes are bounded by the block sizes, not by the catalogue.
     ``w``: ``id, factors`` of users; ``h``: ``id, factors`` of items; ``rated``: ``user_id, item_id``
-    pairs to exclude. Ties go to the smaller item id.
+    pairs to exclude. Ties go to the smaller item id; scores are rounded to ``decimals`` places first, if given.
     """
     w = w.select(F.col("id").alias("_uid"), F.col("factors").alias("_uf")).select(
         F.col("_uid").alias("id"), F.col("_uf").alias("factors"))
@@ -616,7 +619,38 @@ def top_items_per_user(
         left
         .groupBy("ub", "ib")
         .cogroup(right.groupBy("ub", "ib"))
-        .applyInPandas(_topk_kernel(k), _TOPK_SCHEMA)
+        .applyInPandas(_topk_kernel(k, decimals), _TOPK_SCHEMA)
     )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc()))
     return cands.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
+
+
+def similar_items(h: DataFrame, k: int = 10) -> DataFrame:
+    """``item_id, rank, similar_item_id, similarity``: each item's ``k`` nearest others by cosine of ``factors``.
+
+    Similarities are rounded to 9 decimals, ties go to the smaller id. Items with only zeros are left out.
+    """
+    largest = F.array_max(F.transform("factors", F.abs))
+    scaled = h.where(largest > 0).select("id", F.transform("factors", lambda x: x / largest).alias("factors"))  # so that squares neither overflow nor vanish
+    length = F.sqrt(dot("factors", "factors"))
+    units = scaled.select("id", F.transform("factors", lambda x: x / length).alias("factors"))
+    itself = units.select(F.col("id").alias("user_id"), F.col("id").alias("item_id"))
+    top = top_items_per_user(units, units, itself, k, decimals=9)
+    return top.select(F.col("user_id").alias("item_id"), "rank", F.col("item_id").alias("similar_item_id"), F.col("score").alias("similarity"))
+
+
+def recommendation_hits(top: DataFrame, liked: DataFrame, k: int = 10) -> DataFrame:
+    """How many ``liked`` pairs (user_id, item_id; distinct) are among the first 1 to ``k`` items of ``top``.
+
+    Returns ``k, n_users, n_liked, hits, precision, recall``; the shares are NULL without liked pairs.
+    """
+    ranked = liked.join(top.select("user_id", "item_id", "rank"), ["user_id", "item_id"], "left")
+    sums = ranked.agg(
+        F.countDistinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_liked"),
+        F.array(*[F.count_if(F.col("rank") <= i) for i in range(1, k + 1)]).alias("_hits"),
+    )
+    each = sums.select("n_users", "n_liked", F.posexplode("_hits").alias("_at", "hits")).withColumn("k", F.col("_at") + 1)
+    return each.select(
+        "k", "n_users", "n_liked", "hits", F.try_divide(F.col("hits").cast("double"), F.col("k") * F.col("n_users")).alias("precision"),
+        F.try_divide(F.col("hits").cast("double"), F.col("n_liked")).alias("recall"),
+    )

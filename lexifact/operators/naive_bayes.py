@@ -118,6 +118,50 @@ def top_words_per_label(word_counts: DataFrame, k: int = 10, salt: int = 64) ->
     )
 
 
+def dependent_words(docs: DataFrame, *, min_docs: int = 5, min_statistic: float = 10.83, max_labels: int = 100_000) -> DataFrame:
+    """``word``: words in at least ``min_docs`` documents whose presence depends on some label.
+
+    Dependence is the chi-squared statistic of the two-by-two table (has the word, has the label); 10.83
+    is its 0.1 % point. Repeats within a document do not count. Labels that never meet the word count,
+    too: among them the statistic grows with the label's documents, so only the most common one matters.
+    """
+    seen = docs.select(F.array_distinct("tokens").alias("tokens"), F.array_distinct("labels").alias("labels"))
+    total = seen.count()
+    sizes = label_doc_counts(seen).orderBy(F.col("n").desc(), "label").limit(max_labels + 1).collect()
+    if len(sizes) > max_labels:
+        raise ValueError(f"more than max_labels={max_labels} labels")
+    if not sizes:
+        return seen.select(F.explode("tokens").alias("word")).where("false")
+    by_size = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(float(r["n"])).alias("n")) for r in sizes])
+    size_of = F.map_from_entries(by_size)
+
+    def statistic(both: F.Column, word: F.Column, label: F.Column) -> F.Column:
+        d = F.lit(float(total))
+        divisor = word * label * (d - word) * (d - label)
+        return F.when(divisor != 0, d * F.pow(d * both - word * label, 2) / divisor).otherwise(0.0)
+
+    counts = label_word_counts(seen.withColumn("labels", F.concat(F.array(F.lit(ALL)), "labels")))
+    with_all = counts.groupBy("word").agg(
+        F.max(F.when(F.col("label") == ALL, F.col("n"))).cast("double").alias("n"),
+        F.collect_list(F.when(F.col("label") != ALL, F.struct("label", F.col("n").cast("double").alias("n")))).alias("met"),
+    ).where(F.col("n") >= min_docs)
+    met = F.exists("met", lambda m: statistic(m["n"], F.col("n"), size_of[m["label"]]) >= min_statistic)
+    # The most common label that a word never meets is among the first size(met) + 1.
+    names = F.transform("met", lambda m: m["label"])
+    missed = F.get(F.filter(F.slice(by_size, F.lit(1), F.size("met") + 1), lambda c: ~F.array_contains(names, c["label"])), F.lit(0))
+    return with_all.where(met | F.coalesce(statistic(F.lit(0.0), F.col("n"), missed["n"]) >= min_statistic, F.lit(False))).select("word")
+
+
+def with_only_words(model: DataFrame, words: DataFrame) -> DataFrame:
+    """The count model as if the documents held only ``words``; document counts stay as they are."""
+    is_word = F.col("word").isNotNull() & (F.col("word") != ALL)
+    kept = model.where(is_word).join(words, "word", "left_semi").select("label", "word", "n")
+    # Every label keeps its total, 0 if none of its words is left.
+    totals = kept.select("label", "n").unionByName(model.where(F.col("word") == ALL).select("label", F.lit(0).cast("long").alias("n")))
+    totals = totals.groupBy("label").agg(F.sum("n").alias("n")).select("label", F.lit(ALL).alias("word"), "n")
+    return kept.unionByName(totals).unionByName(model.where(F.col("word").isNull()).select("label", "word", "n"))
+
+
 def classify(model: DataFrame, docs: DataFrame, *, max_labels: int = 100_000) -> DataFrame:
     """Most probable label of each document under a count model, with Laplace smoothing.
 

@@ -137,6 +137,21 @@ def nb_train_job(spark: SparkSession, data_dir: str, num_files: int = 4, out_dir
     return save_count_model(docs, quarantine, out_dir or new_job_dir(spark, "nb-train"), num_files)
 
 
+def nb_select_words_job(spark: SparkSession, data_dir: str, num_files: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Reduce the count model to words whose presence depends on a category, and write the smaller table.
+
+    Writes ``counts`` and ``quarantine`` under ``out_dir`` and returns ``key, n`` read back from the files.
+    """
+    out = out_dir or new_job_dir(spark, "nb-select")
+    docs, quarantine = newswire_docs(spark, data_dir)
+    quarantine.write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
+    ensure_checkpoint_dir(spark)
+    features = nb.with_tokens_and_labels(docs).select("tokens", "labels").checkpoint()
+    model = nb.nb_train(features).checkpoint()
+    write_count_table(nb.with_only_words(model, nb.dependent_words(features)), posixpath.join(out, "counts"), num_files)
+    return read_key_counts(spark, posixpath.join(out, "counts"))
+
+
 def read_key_counts(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     valid, _ = parse_count_lines(lines)

@@ -417,3 +417,29 @@ def mf_top_items_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     h = usable.where(F.col("side") == "h").select("id", "factors")
     rated = current_ratings(spark, data_dir).select("user_id", "item_id")
     return mf.top_items_per_user(w, h, rated, k)
+
+
+def mf_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten items most similar to each saved item, for suggestions beside it."""
+    usable, _ = saved_factors(spark, data_dir)
+    return mf.similar_items(usable.where(F.col("side") == "h").select("id", "factors"), k)
+
+
+def mf_recommendation_eval(spark: SparkSession, data_dir: str, k: int = 10, least: float = 4.0) -> DataFrame:
+    """How many items that users came to like after the save were among their ``k`` recommendations.
+
+    Recommendations rest on the ratings known at the save. A pair is liked when an event that arrived later rates it
+    ``least`` or more; pairs rated before and users without a saved vector are left out.
+    """
+    ensure_checkpoint_dir(spark)
+    usable, _ = saved_factors(spark, data_dir)
+    run = read_table(spark, data_dir, "factor_checkpoint").where(F.col("run_id") == RUN_ID)
+    last = run.groupBy("iteration").agg(F.max("saved_at").alias("saved_at")).agg(F.max(F.struct("iteration", F.unix_micros("saved_at").alias("micros"))).alias("s"))
+    saved_at = F.timestamp_micros(F.lit(last.select("s.micros").first()["micros"]).cast("long"))
+    known = ev.current_ratings(events(spark, data_dir).where(F.col("ingest_time") <= saved_at)).select("user_id", "item_id").checkpoint()
+    users = usable.where(F.col("side") == "w").select("id", "factors")
+    later = ev.ratings_arrived_after(events(spark, data_dir), saved_at).where(F.col("rating") >= least).select("user_id", "item_id").distinct()
+    liked = later.join(known, ["user_id", "item_id"], "left_anti").join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi").checkpoint()
+    asked = users.join(liked.select(F.col("user_id").alias("id")), "id", "left_semi")
+    top = mf.top_items_per_user(asked, usable.where(F.col("side") == "h").select("id", "factors"), known, k)
+    return mf.recommendation_hits(top, liked, k)
