@@ -415,3 +415,37 @@ def predict_models(
         for c, label in enumerate(classes)
     ]
     return sums.select(id_col, F.explode(F.array(*scores)).alias("s")).select(id_col, "s.*")
+
+
+def threshold_report(judged: DataFrame, classes: DataFrame, steps: int = 100) -> DataFrame:
+    """Choose per label the probability from which a document counts as having it, and test the choice.
+
+    ``judged`` holds ``label, p, has`` (whether the document has the label) and ``train`` (whether it serves the choice
+    or the test); ``classes`` lists the ``label``s. Thresholds are 1 to ``steps - 1`` hundredths (or other
+    ``steps``); the one with the greatest F1 wins, ties go to the greater. Returns ``label, threshold, train_f1, tp, fp, fn, test_f1``.
+    """
+    # The greatest threshold that p reaches; the comparisons mend what rounding does to the product.
+    near = F.floor(F.col("p") * steps)
+    reached = near + F.when(F.col("p") >= (near + 1) / steps, 1).when(F.col("p") < near / steps, -1).otherwise(0)
+    zero = F.lit(0).cast("long")
+    binned = judged.groupBy("label", F.least(reached, F.lit(steps - 1)).cast("int").alias("step")).agg(
+        *[F.count_if(c).alias(n) for n, c in (("train_right", F.col("train") & F.col("has")), ("train_given", F.col("train")),
+                                              ("test_right", ~F.col("train") & F.col("has")), ("test_given", ~F.col("train")))]
+    )
+    names = ["train_right", "train_given", "test_right", "test_given"]
+    grid = classes.select("label", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")).select("label", "step", *[zero.alias(n) for n in names])
+    each = grid.unionByName(binned).groupBy("label", "step").agg(*[F.sum(n).alias(n) for n in names])
+    from_here, of_label = Window.partitionBy("label").orderBy(F.col("step").desc()), Window.partitionBy("label")
+    sums = each.select(
+        "label", "step", *[F.sum(n).over(from_here).alias(n) for n in names], *[F.sum(f"{s}_right").over(of_label).alias(f"{s}_all") for s in ("train", "test")]
+    )
+
+    def f1(side: str) -> F.Column:
+        return F.coalesce(F.try_divide(2.0 * F.col(f"{side}_right"), F.col(f"{side}_given") + F.col(f"{side}_all")), F.lit(0.0))
+
+    rows = sums.where("step > 0").select(
+        "label", f1("train").alias("train_f1"), "step", F.col("test_right").alias("tp"), (F.col("test_given") - F.col("test_right")).alias("fp"),
+        (F.col("test_all") - F.col("test_right")).alias("fn"), f1("test").alias("test_f1"),
+    )
+    best = rows.groupBy("label").agg(F.max(F.struct("train_f1", "step", "tp", "fp", "fn", "test_f1")).alias("b"))
+    return best.select("label", (F.col("b.step") / steps).alias("threshold"), "b.train_f1", "b.tp", "b.fp", "b.fn", "b.test_f1")

@@ -293,3 +293,26 @@ def lr_train_job_accuracy(spark: SparkSession, data_dir: str, published: tuple[s
     found = judged.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *[F.avg(r.cast("double")).alias(m) for m, r in right.items()])
     codes = read_table(spark, data_dir, "language_codes").select(F.col("code").alias("label"))
     return codes.join(found, "label", "left").select("label", F.coalesce("n", F.lit(0)).alias("n"), *right)
+
+
+def lr_label_job(spark: SparkSession, data_dir: str, model_id: str = "lr-2026-11", out_dir: str | None = None) -> DataFrame:
+    """Choose each language's threshold on the training abstracts, label the test abstracts with it, and report the result.
+
+    Writes ``report``, ``labels`` (line_id, codes) of every test line with a tab, and ``quarantine`` under ``out_dir``.
+    """
+    out = out_dir or new_job_dir(spark, "lr-label")
+    classes, _ = language_classes(spark, data_dir)
+    weights, n = published_weights(spark, data_dir, model_id)
+    docs, no_tab = abstract_docs(spark, data_dir)
+    no_tab.select("line_id", "reason").write.mode("errorifexists").parquet(posixpath.join(out, "quarantine"))
+    truth = lr.parse_labels(docs, classes).select("doc_id", "split", "pieces", F.col("label_error").isNull().alias("labelled"))
+    lr.predict(docs, weights, classes, n).join(truth, "doc_id").write.mode("errorifexists").parquet(posixpath.join(out, "scores"))
+    scores = spark.read.parquet(posixpath.join(out, "scores"))
+    judged = scores.where("labelled").select("label", "p", F.array_contains("pieces", F.col("label")).alias("has"), (F.col("split") == "train").alias("train"))
+    codes = spark.createDataFrame([(c,) for c in classes], "label string")
+    lr.threshold_report(judged, codes).write.mode("errorifexists").parquet(posixpath.join(out, "report"))
+    report = spark.read.parquet(posixpath.join(out, "report"))
+    given = scores.where("split = 'test'").join(report.select("label", "threshold"), "label")
+    labels = given.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(F.col("p") >= F.col("threshold"), F.col("label")))).alias("codes"))
+    labels.withColumnRenamed("doc_id", "line_id").write.mode("errorifexists").parquet(posixpath.join(out, "labels"))
+    return report
