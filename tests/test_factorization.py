@@ -1,5 +1,9 @@
 """DSGD: the exact per-rating rule, block laws, bookkeeping operators and convergence."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +140,51 @@ def test_rejected_factor_rows_are_kept(spark, odd, tmp_path):
     saved = spark.read.parquet(f"{odd}/factor_checkpoint.parquet")
     last = saved.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
     assert usable + bad.count() == saved.join(last, ["run_id", "iteration"]).count()
+
+
+def test_batches_of_ratings_match_one_after_another(spark):
+    rng = np.random.default_rng(7)
+    n = 3000
+    rows = [(0, int(u), int(i), float(v), 5, 7, m, 0) for m, (u, i, v) in enumerate(zip(rng.zipf(1.5, n) % 50, rng.integers(0, 80, n), rng.uniform(1, 5, n)))]
+    active = spark.createDataFrame(rows, "block int, user_id long, item_id long, rating double, n_user long, n_item long, _o1 long, _o2 long")
+    vectors = {(s, i): rng.uniform(0, 1, 3) for s, size in (("w", 50), ("h", 80)) for i in range(size)}
+    factors = spark.createDataFrame([(0, s, i, v.tolist()) for (s, i), v in vectors.items()], "block int, side string, id long, factors array<double>")
+    got = {(r["side"], r["id"]): r["factors"] for r in mf.dsgd_step(active, factors, n_seen=0, beta=0.6, lam=0.1, emit="all").collect()}
+    for m, (_, u, i, v, nu, ni, _, _) in enumerate(rows):
+        w, h = vectors["w", u], vectors["h", i]
+        e, step = v - w.dot(h), 2 * (100 + m) ** -0.6
+        vectors["w", u], vectors["h", i] = w + step * (e * h - 0.1 * w / nu), h + step * (e * w - 0.1 * h / ni)
+    assert got.keys() == vectors.keys()
+    for key, v in vectors.items():
+        assert got[key] == pytest.approx(v.tolist(), rel=1e-12)
+
+
+def test_memory_of_a_block_does_not_grow_with_its_ratings():
+    n, size, ids = 60, 5000, np.arange(1000)
+    sides = [
+        pa.RecordBatch.from_pydict({
+            "block": pa.array([0] * 1000, pa.int32()), "side": [side] * 1000, "id": ids, "factors": pa.array([[0.5, 0.5]] * 1000),
+            **{c: pa.nulls(1000, pa.int64()) for c in ("user_id", "item_id", "rating", "n_user", "n_item")},
+        })
+        for side in "hw"
+    ]
+
+    def stream():
+        yield from sides
+        for m in range(n):
+            numbers = np.ones(size)
+            places = np.arange(m * size, (m + 1) * size)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(np.zeros(size, np.int32)), "side": pa.nulls(size, pa.string()), "id": pa.nulls(size, pa.int64()),
+                "factors": pa.nulls(size, pa.list_(pa.float64())), "user_id": places % 1000, "item_id": places * 7 % 1000,
+                "rating": numbers, "n_user": numbers, "n_item": numbers,
+            })
+
+    tracemalloc.start()
+    try:
+        rows = sum(len(b) for b in mf._block_kernel(0.6, 0.1, 100.0, 0, "all")(stream()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2000
+    assert peak < n * size * 8  # less than one column of the ratings
