@@ -188,3 +188,21 @@ def test_memory_of_a_block_does_not_grow_with_its_ratings():
         tracemalloc.stop()
     assert rows == 2000
     assert peak < n * size * 8  # less than one column of the ratings
+
+
+def test_short_item_vectors_are_not_scored(spark, monkeypatch):
+    """Items are of very different length, so most cannot reach a user's best scores."""
+    rng = np.random.default_rng(5)
+    users = {u: rng.uniform(0.1, 1, 4).tolist() for u in range(1, 41)}
+    items = {i: (rng.uniform(0.1, 1, 4) / i).tolist() for i in range(1, 401)}
+    rated = [(u, i) for u in users for i in range(1, 401) if (u + i) % 3 == 0]
+    asked = []
+    plain = mf._best_in_blocks
+    monkeypatch.setattr(mf, "_best_in_blocks", lambda users, *rest: asked.append(users) or plain(users, *rest))
+    tables = [spark.createDataFrame(list(x.items()), "id long, factors array<double>") for x in (users, items)]
+    got = mf.top_items_per_user(*tables, spark.createDataFrame(rated, "user_id long, item_id long"), 5, users_per_block=16, items_per_block=20).collect()
+    skipped = set(rated)
+    for u, w in users.items():
+        best = sorted((-float(np.dot(w, h)), i) for i, h in items.items() if (u, i) not in skipped)[:5]
+        assert [r["item_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["user_id"] == u] == [i for _, i in best]
+    assert asked[-1].agg(F.sum("blocks")).first()[0] < 40 * 20 / 3  # of 20 item blocks for each user
