@@ -16,6 +16,7 @@ from lexifact.llm.staging import staged
 from lexifact.sources.tables import read_table
 
 MIN_LANGUAGE_SHARE = 0.3
+REMEMBERED_CHUNKS = 150_000  # Workers still hold memory of the earlier stages when packing starts.
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into training windows, ids included."""
-    return packing.pack(docs, tokenizer_definition())
+    return packing.pack(docs, tokenizer_definition(), max_chunks=REMEMBERED_CHUNKS)
 
 
 STAGES = [

@@ -19,6 +19,8 @@ _LONE_BREAK = re.compile("(?<=[^\\s᠎])\n(?=[^\\s᠎])")
 # A Latin word with closing punctuation is two pre-tokens: the word with its space, and all the marks.
 _WORD_AND_MARKS = re.compile(f"([A-Za-zÀ-ÖØ-öø-ɏ]+)([{re.escape(punctuation)}]*)")
 
+MAX_CHUNKS = 700_000
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -40,7 +42,7 @@ class ChunkEncoder(dict):
     present ones become the old generation, and those not used again are forgotten.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], encode_pretoken: Callable[[str], list[int]], max_chunks: int = 700_000):
+    def __init__(self, encode: Callable[[str], list[int]], encode_pretoken: Callable[[str], list[int]], max_chunks: int = MAX_CHUNKS):
         super().__init__()
         self._encode = encode
         self._encode_pretoken = encode_pretoken
@@ -91,7 +93,7 @@ class ChunkEncoder(dict):
         return (_packed(self._encode_pretoken(first)) if plain else self._ids(first)) + b"".join(map(self.__getitem__, rest))
 
 
-_LOADED: dict[int, ChunkEncoder] = {}
+_LOADED: dict[tuple[int, int], ChunkEncoder] = {}
 
 
 def _shown_bytes() -> dict[int, str]:
@@ -102,9 +104,12 @@ def _shown_bytes() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
-def tokenizers_encoder(definition: str) -> ChunkEncoder:
-    """The encoder of a byte-level tokenizer definition (JSON text), one per Python worker."""
-    key = hash(definition)
+def tokenizers_encoder(definition: str, max_chunks: int = MAX_CHUNKS) -> ChunkEncoder:
+    """The encoder of a byte-level tokenizer definition (JSON text), one per Python worker.
+
+    It remembers up to twice ``max_chunks`` chunks, which take about 180 bytes each.
+    """
+    key = hash(definition), max_chunks
     if key not in _LOADED:
         import os
 
@@ -121,7 +126,7 @@ def tokenizers_encoder(definition: str) -> ChunkEncoder:
             return [t.id for t in model.tokenize(written)]
 
         shown = _shown_bytes()
-        _LOADED[key] = ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, pretoken)
+        _LOADED[key] = ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, pretoken, max_chunks)
     return _LOADED[key]
 
 

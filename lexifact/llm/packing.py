@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexifact.llm.chunk_encoder import tokenizer_definition, tokenizers_encoder
+from lexifact.llm.chunk_encoder import MAX_CHUNKS, tokenizer_definition, tokenizers_encoder
 from lexifact.sources.tables import read_table
 
 WINDOW = 1024
 BUFFER_TOKENS = 4_000_000
+SEQUENCES_PER_BATCH = 256
 
 
 class Piece(NamedTuple):
@@ -142,13 +143,15 @@ def finish(pieces: list[Piece]) -> list[list[Piece]]:
     return out
 
 
-def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, end_id: int = 0,
+         max_chunks: int = MAX_CHUNKS) -> DataFrame:
     """Encode every whole text, append ``end_id``, and pack all ids into sequences of ``window``.
 
     Returns one row per piece: (id, start, length, doc_tokens, sequence_id, offset, ids), where ids
     holds little-endian 32-bit numbers. Every id lies in exactly one piece. All sequences are full,
     save up to log2(window) at the end of each task, whose lengths are powers of two. Null and empty
     texts consist of the end id alone; ids of documents may be null or repeat; other columns are ignored.
+    A smaller ``max_chunks`` takes less memory and more time, with the same result.
     """
     held = docs.sparkSession.sparkContext.broadcast(definition)
     names = ["start", "length", "doc_tokens", "sequence_id", "offset"]
@@ -158,7 +161,7 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizers_encoder(held.value)
+        encoder = tokenizers_encoder(held.value, max_chunks)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         id_type = None
@@ -176,6 +179,11 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
             types = [id_type, *[pa.int64()] * 5, pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[id_col, *names, "ids"])
 
+        def in_parts(sequences: list[list[Piece]]) -> Iterator[pa.RecordBatch]:
+            # Small batches, as the task and the JVM each hold a whole one in several copies.
+            for at in range(0, len(sequences), SEQUENCES_PER_BATCH):
+                yield rows(sequences[at : at + SEQUENCES_PER_BATCH])
+
         short: list[Piece] = []
         full: list[list[Piece]] = []
         size = 0
@@ -189,13 +197,16 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
                 if pieces[-1].length < window:
                     short.append(pieces.pop())
                 full += [[piece] for piece in pieces]
+                if len(full) >= SEQUENCES_PER_BATCH:
+                    yield from in_parts(full)
+                    full = []
                 if size >= BUFFER_TOKENS:
                     packed, short = fill(short, window)
-                    yield rows(full + packed)
+                    yield from in_parts(full + packed)
                     full, size = [], 0
         if id_type is not None:
             packed, short = fill(short, window)
-            yield rows(full + packed + finish(short))
+            yield from in_parts(full + packed + finish(short))
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
