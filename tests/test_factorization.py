@@ -190,6 +190,32 @@ def test_memory_of_a_block_does_not_grow_with_its_ratings():
     assert peak < n * size * 8  # less than one column of the ratings
 
 
+def test_a_task_holds_one_block_at_a_time():
+    """Several blocks can come to one task, whose reader keeps the last batch while it waits for the next."""
+    size, rank, blocks = 100_000, 20, 3
+    start = np.full(5000 * rank, 0.5)
+
+    def stream():
+        for block in range(blocks):
+            for side in "hw":
+                for first in range(0, size, 5000):
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(5001, dtype=np.int32) * rank), pa.array(start))
+                    yield pa.RecordBatch.from_pydict({
+                        "block": pa.array(np.full(5000, block, np.int32)), "side": [side] * 5000, "id": np.arange(first, first + 5000), "factors": lists,
+                    })
+
+    rows = 0
+    tracemalloc.start()
+    try:
+        for batch in mf._block_kernel(0.6, 0.1, 100.0, 0, "all")(stream()):
+            rows += len(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == blocks * 2 * size
+    assert peak < 1.4 * 2 * size * rank * 8  # the vectors of one block and a batch
+
+
 def test_short_item_vectors_are_not_scored(spark, monkeypatch):
     """Items are of very different length, so most cannot reach a user's best scores."""
     rng = np.random.default_rng(5)
